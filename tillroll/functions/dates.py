@@ -72,11 +72,9 @@ def _calendar_date(y: Column, m: Column, d: Column) -> Column:
 
 
 def _parse_serial(text: Column) -> Column:
-    days = F.floor(strip_whitespace(text).try_cast("double"))
-    return F.when(
-        days.between(MIN_SERIAL, MAX_SERIAL),
-        F.date_add(F.lit(SERIAL_EPOCH), days.cast("int")),
-    )
+    value = strip_whitespace(text).try_cast("double")
+    in_range = (value >= F.lit(float(MIN_SERIAL))) & (value < F.lit(float(MAX_SERIAL + 1)))
+    return F.when(in_range, F.date_add(F.lit(SERIAL_EPOCH), F.floor(value).cast("int")))
 
 
 def with_normalized_date(
@@ -115,19 +113,29 @@ def with_normalized_date(
     def num(i: int) -> Column:
         return F.element_at(parts, i).try_cast("int")
 
-    def month_name(i: int) -> Column:
-        return F.try_element_at(_month_lookup(), F.lower(F.element_at(parts, i)))
+    months = _month_lookup()
 
-    text_date = (
-        F.when(shape == 1, _calendar_date(num(1), num(2), num(3)))
-        .when(shape == 2, F.coalesce(_calendar_date(num(3), num(1), num(2)), _calendar_date(num(3), num(2), num(1))))
-        .when(shape == 3, _calendar_date(num(3), month_name(2), num(1)))
-        .when(shape == 4, _calendar_date(num(3), month_name(1), num(2)))
+    def month_name(i: int) -> Column:
+        return F.try_element_at(months, F.lower(F.element_at(parts, i)))
+
+    # Year, month and day by layout; for d-M / M-d text the month-first reading wins when real.
+    year = F.when(shape == 1, num(1)).otherwise(num(3))
+    staged = staged.withColumn("_date_y", year).withColumn(
+        "_date_month_first", (shape == 2) & _is_real_date(F.col("_date_y"), num(1), num(2)))
+    month_first = F.col("_date_month_first")
+    staged = staged.select(
+        "*",
+        F.when(shape == 1, num(2)).when(shape == 2, F.when(month_first, num(1)).otherwise(num(2)))
+        .when(shape == 3, month_name(2)).when(shape == 4, month_name(1)).alias("_date_m"),
+        F.when(shape == 1, num(3)).when(shape == 2, F.when(month_first, num(2)).otherwise(num(1)))
+        .when(shape == 3, num(1)).when(shape == 4, num(2)).alias("_date_d"),
     )
+    text_date = _calendar_date(F.col("_date_y"), F.col("_date_m"), F.col("_date_d"))
     parsed = F.when(k.isin("int", "float"), _parse_serial(t)).when(is_text, text_date)
     staged = staged.withColumn("_date_parsed", parsed)
     final = F.when(F.col("_date_parsed").between(F.lit(MIN_DATE), F.lit(MAX_DATE)), F.col("_date_parsed"))
-    return staged.withColumn(out, final).drop("_date_core", "_date_shape", "_date_parts", "_date_parsed")
+    return staged.withColumn(out, final).drop(
+        "_date_core", "_date_shape", "_date_parts", "_date_y", "_date_month_first", "_date_m", "_date_d", "_date_parsed")
 
 
 def month_label(date: Column | str) -> Column:

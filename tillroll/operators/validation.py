@@ -8,7 +8,7 @@ share one aggregation (:func:`enforce_all`).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -103,57 +103,65 @@ def _source_map(where: Column, count_col: str) -> Column:
     return F.map_from_entries(F.array_sort(F.collect_list(entry)))
 
 
-def gate_report(cleaned: DataFrame, enriched: DataFrame) -> DataFrame:
-    """All three gate reports as one wide row, from one aggregation job.
+def cleaning_report_by_id(cleaned: DataFrame) -> DataFrame:
+    """The cleaning report computed through one aggregation keyed by ``transaction_id``.
 
-    ``cleaned`` (the cleaning output) and ``enriched`` (its split-and-merged rows with the
-    catalog columns) are stacked, tagged by side, and aggregated per (side, source) with
-    partial aggregation; a second aggregation over those few groups gives every counter.
+    Partial aggregation collapses each id before the shuffle, so repeated or hot ids cost
+    one row per map task; the duplicate count falls out as rows minus groups.
     """
-    clean_cols = ["transaction_id", "payment_status", "price", "quantity", "category", "product_name"]
-    left = cleaned.select(
-        F.lit(False).alias("_enriched"), F.lit(None).cast("string").alias("source"), *clean_cols,
-        F.lit(None).cast("string").alias("std_category"), F.lit(None).cast("double").alias("std_price"),
-        F.lit(None).cast("long").alias("product_id"))
-    right = enriched.select(
-        F.lit(True).alias("_enriched"), "source",
-        *[F.lit(None).cast(cleaned.schema[c].dataType).alias(c) for c in clean_cols],
-        "std_category", "std_price", "product_id")
-    unmatched = F.col("std_category").isNull() | F.col("std_price").isNull()
-    groups = left.unionByName(right).groupBy("_enriched", "source").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(F.col("transaction_id"))).alias("ids"),
+    per_id = cleaned.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(case_blind_equals("payment_status", FAILED_STATUS)).alias("failed"),
         F.count_if(F.col("price").isNull()).alias("price_null"),
         F.count_if(F.col("quantity") <= 0).alias("qty_bad"),
         F.count_if(F.col("category").isNull()).alias("category_null"),
         F.count_if(F.col("product_name").isNull()).alias("name_null"),
+    )
+    every = F.lit(True)
+    return per_id.agg(
+        _total("n", every).alias("final_rows"),
+        (_total("n", every) - F.count(F.lit(1))).cast("long").alias("duplicate_transaction_id_rows"),
+        _total("failed", every).alias("failed_payment_rows"),
+        _total("price_null", every).alias("missing_price_rows"),
+        _total("qty_bad", every).alias("quantity_lte_zero_rows"),
+        _total("category_null", every).alias("missing_category_rows"),
+        _total("name_null", every).alias("missing_product_name_rows"),
+    )
+
+
+def _enrichment_by_source(enriched: DataFrame) -> DataFrame:
+    """Merge and enrichment counters per source (a handful of groups)."""
+    unmatched = F.col("std_category").isNull() | F.col("std_price").isNull()
+    return enriched.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(unmatched).alias("unmatched"),
         F.collect_set(F.when(unmatched, F.col("product_id"))).alias("unmatched_ids"),
         F.count_if(F.col("std_category").isNull()).alias("std_category_null"),
         F.count_if(F.col("std_price").isNull()).alias("std_price_null"),
     )
-    e = F.col("_enriched")
-    return groups.agg(
-        _total("rows", ~e).alias("final_rows"),
-        (_total("rows", ~e) - _total("ids", ~e)).alias("duplicate_transaction_id_rows"),
-        _total("failed", ~e).alias("failed_payment_rows"),
-        _total("price_null", ~e).alias("missing_price_rows"),
-        _total("qty_bad", ~e).alias("quantity_lte_zero_rows"),
-        _total("category_null", ~e).alias("missing_category_rows"),
-        _total("name_null", ~e).alias("missing_product_name_rows"),
-        _total("rows", ~e).alias("expected_rows"),
-        _total("rows", e).alias("actual_rows"),
-        (_total("rows", ~e) - _total("rows", e)).alias("rows_lost"),
-        _total("rows", e & F.col("source").isNull()).alias("source_null_rows"),
-        _source_map(e, "rows").alias("source_values"),
-        _total("rows", e).alias("rows"),
-        _total("unmatched", e).alias("unmatched_rows"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.when(e, F.col("unmatched_ids"))))))
-        .alias("unmatched_product_ids"),
-        _total("std_category_null", e).alias("std_category_null_rows"),
-        _total("std_price_null", e).alias("std_price_null_rows"),
+
+
+def gate_rows(cleaned: DataFrame, enriched: DataFrame) -> tuple[Row, Row, Row]:
+    """The cleaning, merge and enrichment report rows, from two small aggregation jobs."""
+    cleaning = cleaning_report_by_id(cleaned).first()
+    groups = _enrichment_by_source(enriched).collect()
+    actual = sum(g["rows"] for g in groups)
+    merge = Row(
+        expected_rows=cleaning["final_rows"],
+        actual_rows=actual,
+        rows_lost=cleaning["final_rows"] - actual,
+        source_null_rows=sum(g["rows"] for g in groups if g["source"] is None),
+        source_values={g["source"]: g["rows"] for g in sorted(groups, key=lambda g: str(g["source"]))
+                       if g["source"] is not None},
+    )
+    enrichment = Row(
+        rows=actual,
+        unmatched_rows=sum(g["unmatched"] for g in groups),
+        unmatched_product_ids=sorted({i for g in groups for i in g["unmatched_ids"]}),
+        std_category_null_rows=sum(g["std_category_null"] for g in groups),
+        std_price_null_rows=sum(g["std_price_null"] for g in groups),
     )
+    return cleaning, merge, enrichment
 
 
 def check(
@@ -208,20 +216,15 @@ def enforce_dimension_keys(report: DataFrame) -> Row:
     return enforce("check_dimension_keys", report, {"duplicate_product_id_rows": _zero("duplicate_product_id_rows")})
 
 
-def _subrow(row: Row, names: Sequence[str]) -> Row:
-    return Row(**{n: row[n] for n in names})
-
-
 def enforce_all(cleaned: DataFrame, enriched: DataFrame) -> tuple[Row, Row, Row]:
-    """Run the cleaning, merge and enrichment gates with a single job, in that order.
+    """Run the cleaning, merge and enrichment gates in that order.
 
     Raises :class:`GateError` for the first gate that fails; returns the three report rows.
     """
-    row = gate_report(cleaned, enriched).first()
-    cleaning = check("validate_cleaning", _subrow(row, CLEANING_COLUMNS), {c: _zero(c) for c in CLEANING_ZERO_COUNTS})
-    merge = check("validate_merge", _subrow(row, MERGE_COLUMNS), {c: _zero(c) for c in MERGE_ZERO_COUNTS})
-    enrichment = check("validate_enrichment", _subrow(row, ENRICHMENT_COLUMNS),
-                       {"unmatched_rows": _zero("unmatched_rows")}, _unmatched_ids)
+    cleaning, merge, enrichment = gate_rows(cleaned, enriched)
+    check("validate_cleaning", cleaning, {c: _zero(c) for c in CLEANING_ZERO_COUNTS})
+    check("validate_merge", merge, {c: _zero(c) for c in MERGE_ZERO_COUNTS})
+    check("validate_enrichment", enrichment, {"unmatched_rows": _zero("unmatched_rows")}, _unmatched_ids)
     return cleaning, merge, enrichment
 
 
