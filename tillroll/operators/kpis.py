@@ -197,6 +197,15 @@ def approx_transactions_by_city(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> Dat
     ).orderBy(F.desc("revenue"), F.asc("city"))
 
 
+def kpi_revenue_by_source(fact: DataFrame, ids_unique: bool = True) -> DataFrame:
+    """Revenue, units and transactions per source extract of the clean fact, revenue descending.
+
+    Shows how much each extract contributes once attempts are deduplicated across both.
+    """
+    out = _grouped(fact, ["source"], True, ids_unique)
+    return out.orderBy(F.desc("revenue"), F.asc("source"))
+
+
 # The eight published KPI tables, by their published names.
 def all_kpis(fact: DataFrame) -> dict[str, DataFrame]:
     return {

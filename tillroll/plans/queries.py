@@ -259,6 +259,10 @@ def approx_transactions_by_city(spark: SparkSession, input_dir: str) -> DataFram
     return K.approx_transactions_by_city(_fact(spark, input_dir))
 
 
+def kpi_revenue_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
+    return K.kpi_revenue_by_source(_fact(spark, input_dir))
+
+
 # --- reports -------------------------------------------------------------------------
 
 def lost_transactions_report(spark: SparkSession, input_dir: str) -> DataFrame:
