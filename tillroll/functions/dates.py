@@ -100,7 +100,8 @@ def with_normalized_date(
     is_text = k.isin("datetime", "str")
     staged = df.withColumn(
         "_date_core",
-        F.when(is_text, F.regexp_extract(strip_whitespace(t), r"^(.*?)" + _TIME + "$", 1)),
+        F.when(is_text, F.when(F.instr(t, ":") > 0, F.regexp_extract(strip_whitespace(t), r"^(.*?)" + _TIME + "$", 1))
+               .otherwise(strip_whitespace(t))),
     )
     core = F.col("_date_core")
     staged = staged.withColumn(
