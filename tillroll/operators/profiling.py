@@ -31,13 +31,18 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _per_column(df: DataFrame, table: str, measures: dict[str, Column]) -> DataFrame:
-    """Aggregate one measure per column in a single pass, then turn it into rows."""
+def _per_column(df: DataFrame, table: str, measures: dict[str, Column], keep: dict[str, Column] | None = None) -> DataFrame:
+    """Aggregate one measure per column in a single pass, then turn it into rows.
+
+    ``keep`` adds table-wide aggregates (such as the row count) as columns on every row.
+    """
     names = list(measures)
-    wide = df.agg(*[m.alias(f"_m{i}") for i, m in enumerate(measures.values())])
+    keep = keep or {}
+    wide = df.agg(*[m.alias(f"_m{i}") for i, m in enumerate(measures.values())],
+                  *[c.alias(k) for k, c in keep.items()])
     entries = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"_m{i}").alias("value"))
                         for i, n in enumerate(names)])
-    return wide.select(F.lit(table).alias("table_name"), F.inline(entries))
+    return wide.select(F.lit(table).alias("table_name"), F.inline(entries), *keep)
 
 
 def profile_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,9 +63,9 @@ def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per (table, column): ``null_count`` and ``null_pct`` (0-100, half-even to 2 places)."""
     frames = []
     for name, df in tables.items():
-        counts = _per_column(df, name, {c: F.count_if(F.col(c).isNull()) for c in df.columns})
-        rows = df.agg(F.count(F.lit(1)).alias("_rows"))
-        frames.append(counts.withColumnRenamed("value", "null_count").crossJoin(rows))
+        counts = _per_column(df, name, {c: F.count_if(F.col(c).isNull()) for c in df.columns},
+                             keep={"_rows": F.count(F.lit(1))})
+        frames.append(counts.withColumnRenamed("value", "null_count"))
     out = _union_all(frames)
     pct = F.try_divide(F.col("null_count").cast(T.DecimalType(20, 0)) * F.lit(100), F.col("_rows").cast(T.DecimalType(20, 0)))
     return out.select(
