@@ -30,7 +30,7 @@ def real(y, m, d):
         return None
 
 
-def reference_date(text, kind):
+def python_date(text, kind):
     if text is None or kind is None:
         return None
     if kind in ("int", "float"):
@@ -99,7 +99,7 @@ def test_every_raw_cell_matches_python(spark, data_dir, folder):
     distinct = cells.distinct()
     got = with_normalized_date(distinct, out="d").collect()
     assert got
-    bad = [(r[0], r[1], r["d"], reference_date(r[0], r[1])) for r in got if r["d"] != reference_date(r[0], r[1])]
+    bad = [(r[0], r[1], r["d"], python_date(r[0], r[1])) for r in got if r["d"] != python_date(r[0], r[1])]
     assert bad == []
 
 
