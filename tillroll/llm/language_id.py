@@ -24,7 +24,7 @@ DOCUMENTS_PER_LANGUAGE = 1000
 # Beyond so many letters, a text's bits per letter tell of its style, not of chance.
 STEADY_LETTERS = 400
 # Words held per Python process; the dictionary starts anew when it is full.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.word_tokens import word_tokenizer
 from tillroll.session import stage
 
+OUTPUT_DOCUMENTS = 1000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
@@ -38,9 +39,10 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen = word_tokenizer(tokenizer_path).encode, Counter()
         part = TaskContext.get().partitionId()
-        for batch in batches:
+        parts = (batch.slice(i, OUTPUT_DOCUMENTS) for batch in batches for i in range(0, batch.num_rows, OUTPUT_DOCUMENTS))
+        for documents in parts:
             rows = []
-            for doc_id, text in zip(*batch.columns):
+            for doc_id, text in zip(*documents.columns):
                 ids = encode(text.as_py() or "") + end
                 for number, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at : at + 4 * capacity]

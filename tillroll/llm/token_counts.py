@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 # Words held per Python process; the dictionary starts anew when it is full.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 SPACE = "▁"
 
 

@@ -15,7 +15,7 @@ import regex
 from tokenizers import Tokenizer
 
 # Words held per Python process; the dictionary starts anew when it is full.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 # Normalisation and letter classes of these characters (up to Latin Extended-A, without the
 # dotted capital I) are the same in every version of Unicode and every library.
 PLAIN = re.compile(r"[\t\n\r -~¡-įı-ſ]*")
