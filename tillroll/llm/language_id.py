@@ -160,7 +160,7 @@ def learn(documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANG
     Reads whole texts of at most ``documents_per_language`` documents a language, those of the
     least hashed ids. Half of them give the counts. The other half calibrate: how sure a lead
     in bits makes, and how many bits a text may need before it is rejected. Rows without text
-    or language teach nothing; without any rows there is nothing to learn and it is an error.
+    or language teach nothing; without any other rows, the models know no language.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -181,7 +181,7 @@ def learn(documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANG
             kept.append((lang, text))
     languages = sorted(lang for lang, count in words.items() if count)
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return Models([], [], [], [], 1.0)
     models = _fit([words[lang] for lang in languages], languages)
     return _calibrated(models, [(lang, text) for lang, text in kept if lang in languages and LETTERS.search(text)])
 
@@ -212,8 +212,12 @@ def identify(documents: DataFrame, models: Models) -> DataFrame:
 
     Returns ``doc_id``, ``language`` (``und`` for a text without letters), ``score`` (how
     likely it is among the known languages, 0 for ``und``), ``bits`` (a letter) and
-    ``accepted``, false for ``und`` and for texts that fit none of the languages.
+    ``accepted``, false for texts without letters and for those that fit none of the languages.
+    Models that know no language call every text ``und`` and reject only those without letters.
     """
+    if not models.languages:
+        letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+        return documents.select("doc_id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits"), letters.alias("accepted"))
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

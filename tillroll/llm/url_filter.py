@@ -120,9 +120,12 @@ def judge(urls: DataFrame, rules: list[Rule], block_above: float = 0.5, sample_u
     The longest rule that fits decides. Other URLs go by the trees, which learn the blocked part
     of the list against all other URLs: a site that nobody has put on the list counts as good,
     so only URLs much like listed ones are blocked. Null and malformed URLs have no host and
-    match no rule.
+    match no rule. Other columns are passed through, but for those named like the added ones.
     """
-    parted = with_parts(urls).withColumn("_match", matched_rule(rules))
+    added = ["host", "path", "rule", "risk", "verdict"]
+    # Packed, so that their names can't clash with those of features.
+    rows = urls.select("url", F.struct(*(F.col(f"`{c}`") for c in urls.columns if c not in added)).alias("_row"))
+    parted = with_parts(rows).withColumn("_match", matched_rule(rules))
     verdict = F.col("_match.verdict")
     model = learn(parted.withColumn("blocked", F.coalesce((verdict == "block").cast("int"), F.lit(0))), sample_urls)
     return (
@@ -131,5 +134,5 @@ def judge(urls: DataFrame, rules: list[Rule], block_above: float = 0.5, sample_u
             "rule": F.col("_match.rule"),
             "verdict": F.coalesce(verdict, F.when(F.col("risk") > block_above, "block").otherwise("allow")),
         })
-        .drop("_match")
+        .select("_row.*", *added)
     )

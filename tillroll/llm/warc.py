@@ -116,12 +116,14 @@ def _inflate(data: memoryview, more) -> tuple[bytes, int] | None:
     ``more(n)`` gives what follows the first ``n`` bytes. None if no WARC record starts here.
     """
     unpack = zlib.decompressobj(wbits=31)
+    # Near the end of a range there may be too little to tell a record by.
+    first = data[:4096] if len(data) >= 4096 else bytes(data) + more(len(data))
     try:
-        out = [unpack.decompress(data[:4096], 16)]
+        out = [unpack.decompress(first, 16)]
         if not out[0].startswith(b"WARC/"):
             return None
         out.append(unpack.decompress(unpack.unconsumed_tail))
-        taken = min(4096, len(data))
+        taken = len(first)
         while not unpack.eof:
             piece = data[taken : taken + (1 << 20)] or more(taken)
             if not piece:
