@@ -66,7 +66,7 @@ class ProductCatalog:
         duplicates = rows - distinct - (1 if nulls else 0)
         if duplicates:
             raise DuplicateProductIdError(
-                f"product_details repeats product_id on {duplicates} rows; lookups would multiply transactions"
+                f"check_dimension_keys failed: product_details repeats product_id on {duplicates} rows; lookups would multiply transactions"
             )
         estimated = rows * 64 + int(stats["text_bytes"] or 0)
         if broadcast_limit_bytes is None:

@@ -108,7 +108,11 @@ def approx_profile_uniques(tables: Mapping[str, DataFrame], lg_k: int = 14) -> D
         for f in df.schema.fields:
             c = F.col(f.name)
             sketch = F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, f.dataType), lg_k))
-            measures[f.name] = F.coalesce(sketch, F.lit(0)) + F.when(F.count_if(c.isNull()) > 0, 1).otherwise(0)
+            # Sketches skip empty strings.
+            unseen = [c.isNull()] + ([F.octet_length(c) == 0] if isinstance(f.dataType, (T.StringType, T.BinaryType)) else [])
+            measures[f.name] = F.coalesce(sketch, F.lit(0))
+            for missing in unseen:
+                measures[f.name] += F.when(F.count_if(missing) > 0, 1).otherwise(0)
         frames.append(_per_column(df, name, measures).select(
             "table_name", "column_name", F.col("value").cast("long").alias("approx_unique_count")))
     return _union_all(frames)
@@ -315,6 +319,7 @@ def cleaning_audit(raw: DataFrame, winners: DataFrame, catalog_lookup) -> DataFr
         F.count_if(price_filled.isNull()).alias("w_filled_null"),
         F.count_if(valid).alias("v_rows"),
         F.count_if(qty <= 0).alias("w_invalid"),
+        F.count_if(valid & (qty <= 0)).alias("v_invalid"),
         F.count_if(qty < 0).alias("w_negative"),
         F.count_if(qty == 0).alias("w_zero"),
         F.count_distinct(F.when(valid, F.struct(F.col("category")))).alias("v_cat_before"),
@@ -325,7 +330,7 @@ def cleaning_audit(raw: DataFrame, winners: DataFrame, catalog_lookup) -> DataFr
         F.count_if(valid & F.col("_catalog_name").isNull()).alias("v_name_null"),
     )
     names = ["raw_rows", "raw_failed", "w_rows", "w_ids", "w_failed", "w_date_null", "w_price_null",
-             "w_filled_null", "v_rows", "w_invalid", "w_negative", "w_zero", "v_cat_before", "v_cat_after",
+             "w_filled_null", "v_rows", "v_invalid", "w_invalid", "w_negative", "w_zero", "v_cat_before", "v_cat_after",
              "v_cat_null", "v_name_before", "v_name_after", "v_name_null"]
     stacked = raw_part.select(
         *[F.col(n) if n in raw_part.columns else F.lit(None).cast("long").alias(n) for n in names]
@@ -356,7 +361,7 @@ def cleaning_audit(raw: DataFrame, winners: DataFrame, catalog_lookup) -> DataFr
         ("quantities", "invalid_before", x["w_invalid"]),
         ("quantities", "negative_before", x["w_negative"]),
         ("quantities", "zero_before", x["w_zero"]),
-        ("quantities", "invalid_after", F.lit(0)),
+        ("quantities", "invalid_after", x["v_invalid"]),
         ("categories", "rows_before", x["v_rows"]),
         ("categories", "rows_after", x["v_rows"]),
         ("categories", "distinct_before", x["v_cat_before"]),

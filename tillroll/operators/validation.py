@@ -24,6 +24,8 @@ CLEANING_ZERO_COUNTS = (
     "missing_category_rows",
     "missing_product_name_rows",
 )
+# Unmatched product ids that a failed gate names, the smallest first.
+NAMED_PRODUCT_IDS = 100
 MERGE_ZERO_COUNTS = ("rows_lost", "source_null_rows")
 
 CLEANING_COLUMNS = ("final_rows", *CLEANING_ZERO_COUNTS)
@@ -135,14 +137,23 @@ def _enrichment_by_source(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(unmatched).alias("unmatched"),
-        F.collect_set(F.when(unmatched, F.col("product_id"))).alias("unmatched_ids"),
         F.count_if(F.col("std_category").isNull()).alias("std_category_null"),
         F.count_if(F.col("std_price").isNull()).alias("std_price_null"),
     )
 
 
+def _first_unmatched_ids(enriched: DataFrame) -> list[int]:
+    unmatched = F.col("std_category").isNull() | F.col("std_price").isNull()
+    ids = enriched.where(unmatched & F.col("product_id").isNotNull()).select("product_id").distinct()
+    return [r[0] for r in ids.orderBy("product_id").limit(NAMED_PRODUCT_IDS).collect()]
+
+
 def gate_rows(cleaned: DataFrame, enriched: DataFrame) -> tuple[Row, Row, Row]:
-    """The cleaning, merge and enrichment report rows, from two small aggregation jobs."""
+    """The cleaning, merge and enrichment report rows, from two small aggregation jobs.
+
+    Product ids are fetched only if some have no match, and no more than
+    ``NAMED_PRODUCT_IDS`` of them.
+    """
     cleaning = cleaning_report_by_id(cleaned).first()
     groups = _enrichment_by_source(enriched).collect()
     actual = sum(g["rows"] for g in groups)
@@ -154,10 +165,11 @@ def gate_rows(cleaned: DataFrame, enriched: DataFrame) -> tuple[Row, Row, Row]:
         source_values={g["source"]: g["rows"] for g in sorted(groups, key=lambda g: str(g["source"]))
                        if g["source"] is not None},
     )
+    unmatched = sum(g["unmatched"] for g in groups)
     enrichment = Row(
         rows=actual,
-        unmatched_rows=sum(g["unmatched"] for g in groups),
-        unmatched_product_ids=sorted({i for g in groups for i in g["unmatched_ids"]}),
+        unmatched_rows=unmatched,
+        unmatched_product_ids=_first_unmatched_ids(enriched) if unmatched else [],
         std_category_null_rows=sum(g["std_category_null"] for g in groups),
         std_price_null_rows=sum(g["std_price_null"] for g in groups),
     )
@@ -217,14 +229,24 @@ def enforce_dimension_keys(report: DataFrame) -> Row:
 
 
 def enforce_all(cleaned: DataFrame, enriched: DataFrame) -> tuple[Row, Row, Row]:
-    """Run the cleaning, merge and enrichment gates in that order.
+    """Run the cleaning, merge and enrichment gates; returns the three report rows.
 
-    Raises :class:`GateError` for the first gate that fails; returns the three report rows.
+    Raises one :class:`GateError` that names every failed check of every gate.
     """
     cleaning, merge, enrichment = gate_rows(cleaned, enriched)
-    check("validate_cleaning", cleaning, {c: _zero(c) for c in CLEANING_ZERO_COUNTS})
-    check("validate_merge", merge, {c: _zero(c) for c in MERGE_ZERO_COUNTS})
-    check("validate_enrichment", enrichment, {"unmatched_rows": _zero("unmatched_rows")}, _unmatched_ids)
+    gates = (
+        ("validate_cleaning", cleaning, {c: _zero(c) for c in CLEANING_ZERO_COUNTS}, None),
+        ("validate_merge", merge, {c: _zero(c) for c in MERGE_ZERO_COUNTS}, None),
+        ("validate_enrichment", enrichment, {"unmatched_rows": _zero("unmatched_rows")}, _unmatched_ids),
+    )
+    failed = []
+    for gate in gates:
+        try:
+            check(*gate)
+        except GateError as error:
+            failed.append(error)
+    if failed:
+        raise GateError(", ".join(e.gate for e in failed), {k: v for e in failed for k, v in e.failures.items()})
     return cleaning, merge, enrichment
 
 

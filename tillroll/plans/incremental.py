@@ -19,7 +19,8 @@ def refresh_touched_months(raw: DataFrame, catalog: ProductCatalog | DataFrame,
     ``transaction_month``. A month is touched when an id (null included) with a row in the
     new load sits in it before or after the load; no other month can change, because a
     transaction's row depends only on that id's attempts. Those partitions are replaced
-    (dynamic partition overwrite) and the rest are left as they are.
+    (dynamic partition overwrite), emptied if no row is left in them, and the rest are left
+    as they are.
 
     Returns one row per touched month present after the load: ``transaction_month``,
     ``rows`` and ``revenue``.
@@ -32,10 +33,14 @@ def refresh_touched_months(raw: DataFrame, catalog: ProductCatalog | DataFrame,
         hit = df.join(new_ids, df["transaction_id"].eqNullSafe(new_ids["transaction_id"]), "left_semi")
         return hit.select(FACT_PARTITION)
 
-    stored = spark.read.parquet(table_path).select("transaction_id", FACT_PARTITION)
+    stored = spark.read.schema(fact.schema).parquet(table_path).select("transaction_id", FACT_PARTITION)
     touched = [r[0] for r in months_of(stored).union(months_of(fact)).distinct().collect()]
     changed = fact.where(F.col(FACT_PARTITION).isin(touched))
     (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(FACT_PARTITION).parquet(table_path))
+    # Dynamic overwrite replaces only partitions that get rows.
+    filled = {r[0] for r in changed.select(FACT_PARTITION).distinct().collect()}
+    for month in set(touched) - filled:
+        changed.drop(FACT_PARTITION).limit(0).write.mode("overwrite").parquet(f"{table_path}/{FACT_PARTITION}={month}")
     summary = changed.groupBy(FACT_PARTITION).agg(F.count(F.lit(1)).alias("rows"), money_sum().alias("revenue"))
     return summary.select(FACT_PARTITION, "rows", F.col("revenue").cast("double").alias("revenue")).orderBy(FACT_PARTITION)

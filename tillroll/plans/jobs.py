@@ -21,15 +21,13 @@ from tillroll.operators.cleaning import (
     dedup_transactions,
     filter_valid_quantities,
     mask_pii,
-    merge_sources,
     normalize_dates,
-    split_by_source,
     standardize_categories,
 )
 from tillroll.operators.enrich import ProductCatalog, as_catalog, clean_lookup, enrich_products, lookup
 from tillroll.operators.validation import enforce_all
 from tillroll.schema import CLEAN_COLUMNS, EXTRACTS, FACT_COLUMNS, RAW_UNION
-from tillroll.session import stage
+from tillroll.session import stage, staged_for_job
 from tillroll.sources.tables import (
     check_required_tables,
     conform_catalog,
@@ -70,6 +68,10 @@ def derive_fact(merged: DataFrame, catalog: ProductCatalog | DataFrame) -> DataF
     return _keep(add_month(add_revenue(enrich_products(merged, catalog))), FACT_COLUMNS)
 
 
+# What derive_fact adds to the cleaned rows.
+DERIVED_COLUMNS = ("std_category", "std_price", "revenue", "transaction_month")
+
+
 @dataclass(frozen=True)
 class CleanFact:
     """The validated reporting fact and the three gate reports that passed on it."""
@@ -88,11 +90,12 @@ def build_clean_data(raw: DataFrame, catalog: ProductCatalog | DataFrame, source
     ``DuplicateProductIdError`` when the catalog repeats a product id.
     """
     cat = as_catalog(catalog)
-    cleaned = stage(clean_transactions(raw, cat), "cleaned")
-    merged = merge_sources({s: split_by_source(cleaned, s) for s in sources})
-    enriched = enrich_products(merged, cat)
-    cleaning, merge, enrichment = enforce_all(cleaned, enriched)
-    fact = _keep(add_month(add_revenue(enriched)), FACT_COLUMNS)
+    # Splitting by source and stacking again keeps exactly the rows of the named sources, so the
+    # finished fact is stored once and every later read is a single scan without a join.
+    stored = stage(derive_fact(clean_transactions(raw, cat), cat), "fact")
+    fact = stored.where(F.col("source").isin(list(sources)))
+    cleaning, merge, enrichment = enforce_all(stored, fact)
+    cleaned = stored.drop(*DERIVED_COLUMNS)
     return CleanFact(fact=fact, cleaned=cleaned, cleaning=cleaning, merge=merge, enrichment=enrichment)
 
 
@@ -156,11 +159,12 @@ def publish_clean_retail(spark: SparkSession, input_dir: str, output_dir: str) -
     check_required_tables(spark, input_dir)
     tables, raw, catalog = read_inputs(spark, input_dir)
     cat = ProductCatalog.verify(catalog)
-    built = build_clean_data(raw, cat)
-    reports = profile_reports(tables, raw)
-    kpis = K.all_kpis(built.fact)
-    write_reports(reports, f"{output_dir}/profiles")
-    export_tables(built.fact, kpis, output_dir)
+    with staged_for_job(spark):
+        built = build_clean_data(raw, cat)
+        reports = profile_reports(tables, raw)
+        kpis = K.all_kpis(built.fact)
+        write_reports(reports, f"{output_dir}/profiles")
+        export_tables(built.fact, kpis, output_dir)
     return spark.read.schema(built.fact.schema).parquet(f"{output_dir}/clean_data").select(*built.fact.columns)
 
 

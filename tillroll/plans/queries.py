@@ -19,7 +19,7 @@ from tillroll.operators import reports as R
 from tillroll.operators import validation as V
 from tillroll.plans import jobs as J
 from tillroll.schema import EXTRACTS, RAW_UNION
-from tillroll.session import output_root
+from tillroll.session import output_root, staged_for_job
 from tillroll.sources import tables as S
 from tillroll.sources.writers import export_tables, write_reports
 
@@ -44,7 +44,8 @@ def _keyed(df: DataFrame, *cols) -> DataFrame:
 # --- sources -----------------------------------------------------------------------------
 
 def union_sources(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _raw(spark, input_dir)
+    tables = S.read_tables(spark, input_dir, EXTRACTS)
+    return S.union_sources({n: S.conform_extract(tables[n], nan_to_null=False) for n in EXTRACTS})
 
 
 def ingest_retail_tables(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -290,16 +291,17 @@ def publish_clean_retail(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def export_retail_outputs(spark: SparkSession, input_dir: str) -> DataFrame:
-    fact = _fact(spark, input_dir)
-    return export_tables(fact, K.all_kpis(fact), f"{output_root(spark)}/export_retail_outputs")
+    with staged_for_job(spark):
+        fact = _fact(spark, input_dir)
+        return export_tables(fact, K.all_kpis(fact), f"{output_root(spark)}/export_retail_outputs")
 
 
 def publish_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the eight KPI tables computed from the gated fact; returns rows written per table."""
-    fact = _fact(spark, input_dir)
     out = f"{output_root(spark)}/publish_kpis"
-    kpis = K.all_kpis(fact)
-    write_reports(kpis, out)
+    with staged_for_job(spark):
+        kpis = K.all_kpis(_fact(spark, input_dir))
+        write_reports(kpis, out)
     return _counts(spark, {n: f"{out}/{n}" for n in kpis})
 
 

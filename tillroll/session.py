@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tillroll-staging/{uuid.uuid4().hex}/{name}"
 
 
+# Folders written by ``stage`` in this process that still exist.
+_staged: list[str] = []
+
+
+@contextmanager
+def staged_for_job(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables staged inside the block once it ends, with or without an error.
+
+    For jobs that write their results: nothing lazy that reads a staged table may leave the
+    block.
+    """
+    before = len(_staged)
+    try:
+        yield
+    finally:
+        jvm = spark.sparkContext._jvm
+        for path in _staged[before:]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        del _staged[before:]
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
@@ -51,4 +75,5 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    _staged.append(path)
     return spark.read.parquet(path)

@@ -83,7 +83,7 @@ def read_tables(
     return {n: read_table(spark, input_dir, n, fmt) for n in names}
 
 
-def _conform(df: DataFrame, types: Mapping[str, T.DataType], optional: Iterable[str]) -> DataFrame:
+def _conform(df: DataFrame, types: Mapping[str, T.DataType], optional: Iterable[str], nan_to_null: bool = True) -> DataFrame:
     present = set(df.columns)
     missing = [c for c in types if c not in present and c not in set(optional)]
     if missing:
@@ -92,7 +92,7 @@ def _conform(df: DataFrame, types: Mapping[str, T.DataType], optional: Iterable[
     for name, dtype in types.items():
         if name in present:
             c = F.col(name).cast(dtype)
-            if isinstance(dtype, (T.DoubleType, T.FloatType)):
+            if nan_to_null and isinstance(dtype, (T.DoubleType, T.FloatType)):
                 # Floating NaN means "missing"; Spark would otherwise treat it as a value.
                 c = F.nanvl(c, F.lit(None).cast(dtype))
             cols.append(c.alias(name))
@@ -102,9 +102,9 @@ def _conform(df: DataFrame, types: Mapping[str, T.DataType], optional: Iterable[
     return df.select(*cols, *extra)
 
 
-def conform_extract(df: DataFrame) -> DataFrame:
+def conform_extract(df: DataFrame, nan_to_null: bool = True) -> DataFrame:
     """Cast an extract's named columns to their declared types, NaN to null, add absent optional ones."""
-    return _conform(df, EXTRACT_TYPES, OPTIONAL_EXTRACT_COLUMNS)
+    return _conform(df, EXTRACT_TYPES, OPTIONAL_EXTRACT_COLUMNS, nan_to_null)
 
 
 def conform_catalog(df: DataFrame) -> DataFrame:
