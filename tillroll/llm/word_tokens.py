@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
-import regex
 from tokenizers import Tokenizer
 
 # Words held per Python process; the dictionary starts anew when it is full.
@@ -21,6 +21,14 @@ CACHED_WORDS = 400_000
 PLAIN = re.compile(r"[\t\n\r -~¡-įı-ſ]*")
 
 
+def _plain_pattern(pattern: str) -> re.Pattern:
+    """The pattern with its Unicode classes written out for plain text, which ``re`` searches faster."""
+    for name in "LN":
+        members = "".join(c for c in map(chr, range(0x180)) if unicodedata.category(c)[0] == name)
+        pattern = pattern.replace(rf"\p{{{name}}}", members)
+    return re.compile(pattern)
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizers file as little-endian unsigned 32-bit ids."""
 
@@ -35,7 +43,7 @@ class WordTokenizer:
         if [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and steps[1]["content"] == " ":
             split = config["pre_tokenizer"].get("pretokenizers", [{}])[0]
             if split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"]:
-                self.words = regex.compile(split["pattern"]["Regex"], regex.V0).findall
+                self.words = _plain_pattern(split["pattern"]["Regex"]).findall
         # Special strings in a text are taken by the library before words are parted.
         self.special = [t["content"].lower() for t in config.get("added_tokens", [])]
 
