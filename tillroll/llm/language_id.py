@@ -162,9 +162,13 @@ def learn(documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANG
     in bits makes, and how many bits a text may need before it is rejected. Rows without text
     or language teach nothing; without any other rows, the models know no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ids = documents.where("lang is not null and text is not null").select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(2**31)).alias("place"))
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("size"))
+    # The least hashes of a language lie below this mark, so few rows are ranked however many there are.
+    near = F.col("place").cast("double") * F.col("size") < 4.0 * 2**31 * documents_per_language
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
     chosen = (
-        documents.where("lang is not null and text is not null").select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
+        ids.join(F.broadcast(sizes), "lang").where(near).select("doc_id", "lang", F.row_number().over(order).alias("rank"))
         .where(F.col("rank") <= documents_per_language)
     )
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
