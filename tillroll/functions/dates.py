@@ -143,3 +143,8 @@ def month_label(date: Column | str) -> Column:
     """``yyyy-MM`` of a date, or the text ``NaT`` when the date is null."""
     date = F.col(date) if isinstance(date, str) else date
     return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("NaT"))
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

@@ -53,6 +53,19 @@ def attempt_order(sources: Sequence[str] = EXTRACTS) -> list[Column]:
     ]
 
 
+def ranked_attempt(columns: Sequence[str]) -> Column:
+    """``columns`` of an attempt behind its rank, so that the smallest value is the winning attempt.
+
+    Gives the same winner as ``dedup_transactions`` where attempts come in parts.
+    """
+    return F.struct(
+        (~case_blind_equals("payment_status", SUCCESS_STATUS)).alias("_not_success"),
+        source_rank().alias("_source_rank"),
+        F.col("row_no").alias("_row_no"),
+        *[F.col(c) for c in columns],
+    )
+
+
 def dedup_transactions(raw: DataFrame, sources: Sequence[str] = EXTRACTS) -> DataFrame:
     """Keep one attempt per ``transaction_id``: a successful one if any, then the earliest.
 

@@ -73,6 +73,12 @@ def kpi_revenue_by_city(fact: DataFrame, ids_unique: bool = True) -> DataFrame:
     return out.orderBy(F.desc("revenue"), F.asc("city"))
 
 
+def kpi_revenue_by_city_category(fact: DataFrame, ids_unique: bool = True) -> DataFrame:
+    """Revenue, units and transactions per raw city and cleaned category, revenue descending."""
+    out = _grouped(fact, ["city", "category"], True, ids_unique)
+    return out.orderBy(F.desc("revenue"), F.asc("city"), F.asc("category"))
+
+
 def kpi_monthly_trend(fact: DataFrame, ids_unique: bool = True) -> DataFrame:
     """Revenue and transactions per month label, in month order ('NaT' last)."""
     out = _grouped(fact, ["transaction_month"], False, ids_unique)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import utc_date
 from tillroll.operators.kpis import money_sum
 
+# What the two versions of a transaction that both extracts hold are compared on.
+COMPARED_COLUMNS = (
+    "product_id", "category", "price", "quantity", "discount", "transaction_date", "city", "payment_method",
+    "payment_status", "purchase_location", "customer_name", "email", "phone",
+)
+
 
 def _bad_quantity():
     return ~F.coalesce(F.col("quantity") > 0, F.lit(False))
@@ -83,3 +89,38 @@ def price_deviation_report(fact: DataFrame) -> DataFrame:
     ).orderBy(F.desc("rows"), F.asc("product_id"))
 
 
+def extract_conflicts_report(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per column, how many transactions that both extracts hold differ in it.
+
+    ``first`` and ``second`` hold each extract's own winning attempts, cleaned but with bad
+    quantities kept. Values are compared exactly; null equals null. ``compared`` is the number
+    of transactions in both and is the same on every row.
+    """
+    def version(df: DataFrame, name: str) -> DataFrame:
+        return df.where("transaction_id is not null").select("transaction_id", F.struct(*COMPARED_COLUMNS).alias(name))
+
+    both = version(first, "a").join(version(second, "b"), "transaction_id")
+    counts = both.agg(F.count(F.lit(1)).alias("compared"), *[
+        F.count_if(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).alias(c) for c in COMPARED_COLUMNS])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), "compared", F.col(c).alias("differing")) for c in COMPARED_COLUMNS])
+    return counts.select(F.inline(rows))
+
+
+def ungated_defects_report(fact: DataFrame) -> DataFrame:
+    """Clean rows with date or discount defects that no gate stops, and their revenue.
+
+    A sale dated after its row was loaded usually has day and month swapped; a discount outside
+    0 to 1 is usually a percentage. A row with several defects counts under each.
+    """
+    defects = {
+        "discount_missing": F.col("discount").isNull(),
+        "discount_out_of_range": ~F.col("discount").between(0, 1),
+        "date_missing": F.col("transaction_date").isNull(),
+        "date_after_load": F.col("transaction_date") > utc_date("loaded_at"),
+    }
+    sums = fact.agg(*[F.struct(
+        F.lit(name).alias("defect"),
+        F.count_if(found).alias("rows"),
+        money_sum(F.when(found, F.col("revenue"))).cast("double").alias("revenue"),
+    ).alias(name) for name, found in defects.items()])
+    return sums.select(F.inline(F.array(*defects)))

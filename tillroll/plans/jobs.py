@@ -46,6 +46,12 @@ def _keep(df: DataFrame, leading: Sequence[str]) -> DataFrame:
     return df.select(*lead, *rest)
 
 
+def clean_attempts(attempts: DataFrame, catalog: ProductCatalog | DataFrame) -> DataFrame:
+    """The cleaning rules that work on one row at a time; no row is dropped."""
+    out = clean_lookup(normalize_dates(attempts), catalog)
+    return _keep(mask_pii(standardize_categories(out)), CLEAN_COLUMNS)
+
+
 def clean_transactions(raw: DataFrame, catalog: ProductCatalog | DataFrame) -> DataFrame:
     """The seven cleaning rules in order, lazily: one row per surviving transaction id.
 
@@ -53,14 +59,7 @@ def clean_transactions(raw: DataFrame, catalog: ProductCatalog | DataFrame) -> D
     standardise product names, mask email and phone. The two catalog lookups share one
     join (it neither adds nor drops rows, so its place in the chain does not matter).
     """
-    cat = as_catalog(catalog)
-    out = dedup_transactions(raw)
-    out = normalize_dates(out)
-    out = clean_lookup(out, cat)
-    out = filter_valid_quantities(out)
-    out = standardize_categories(out)
-    out = mask_pii(out)
-    return _keep(out, CLEAN_COLUMNS)
+    return clean_attempts(filter_valid_quantities(dedup_transactions(raw)), catalog)
 
 
 def derive_fact(merged: DataFrame, catalog: ProductCatalog | DataFrame) -> DataFrame:

@@ -8,15 +8,17 @@ behind them live in :mod:`tillroll.operators` and :mod:`tillroll.plans.jobs`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, with_normalized_date
 from tillroll.operators import cleaning as C
+from tillroll.operators import customers
 from tillroll.operators import enrich as E
 from tillroll.operators import kpis as K
 from tillroll.operators import profiling as P
 from tillroll.operators import reports as R
 from tillroll.operators import validation as V
+from tillroll.plans import development as D
 from tillroll.plans import jobs as J
 from tillroll.schema import EXTRACTS, RAW_UNION
 from tillroll.session import output_root, staged_for_job
@@ -228,6 +230,10 @@ def kpi_revenue_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
     return K.kpi_revenue_by_city(_fact(spark, input_dir))
 
 
+def kpi_revenue_by_city_category(spark: SparkSession, input_dir: str) -> DataFrame:
+    return K.kpi_revenue_by_city_category(_fact(spark, input_dir))
+
+
 def kpi_monthly_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return K.kpi_monthly_trend(_fact(spark, input_dir))
 
@@ -284,6 +290,30 @@ def price_deviation_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.price_deviation_report(_fact(spark, input_dir))
 
 
+def extract_conflicts_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, catalog = _raw(spark, input_dir), E.ProductCatalog.verify(_catalog(spark, input_dir))
+    versions = [J.clean_attempts(C.dedup_transactions(raw.where(F.col("source") == name)), catalog) for name in EXTRACTS]
+    return R.extract_conflicts_report(*versions)
+
+
+def ungated_defects_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.ungated_defects_report(_fact(spark, input_dir))
+
+
+def monthly_revenue_development(spark: SparkSession, input_dir: str) -> DataFrame:
+    return D.monthly_revenue_development(_raw(spark, input_dir), _catalog(spark, input_dir))
+
+
+# --- customers -----------------------------------------------------------------------
+
+def link_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+    return customers.link_customers(_fact(spark, input_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return customers.customer_retention_cohorts(_fact(spark, input_dir))
+
+
 # --- publishing ----------------------------------------------------------------------
 
 def publish_clean_retail(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -317,5 +347,3 @@ def profile_raw_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
 def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     rows = [(name, spark.read.parquet(p).count()) for name, p in paths.items()]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
-
-
