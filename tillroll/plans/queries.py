@@ -23,6 +23,7 @@ from tillroll.plans import jobs as J
 from tillroll.schema import EXTRACTS, RAW_UNION
 from tillroll.session import output_root, staged_for_job
 from tillroll.sources import tables as S
+from tillroll.sources.workbooks import read_workbook_cells, workbook_extracts
 from tillroll.sources.writers import export_tables, write_reports
 
 
@@ -55,6 +56,11 @@ def ingest_retail_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     return raw
 
 
+def ingest_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The extract rows of every spreadsheet file in the table ``workbooks``."""
+    return workbook_extracts(read_workbook_cells(S.read_table(spark, input_dir, "workbooks"), EXTRACTS))
+
+
 def check_required_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     return S.check_required_tables(spark, input_dir)
 
