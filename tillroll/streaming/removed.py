@@ -19,6 +19,7 @@ from tillroll.operators.cleaning import SUCCESS_STATUS, source_rank
 from tillroll.streaming.upsert import extract_stream, latest_snapshot
 
 REASONS = ("not_winner", "invalid_quantity")
+COUNTS = "not_winner long, invalid_quantity long"
 # An attempt as it is ranked, smallest first, and whether its quantity is bad.
 RANKED = ("not_success", "source_rank", "row_no", "bad_quantity")
 
@@ -57,8 +58,9 @@ def stream_removed_rows(spark: SparkSession, folders: dict[str, str], root: str,
         "row_no",
         (~F.coalesce(F.col("quantity") > 0, F.lit(False))).cast("long").alias("bad_quantity"),
     )
+    state = ", ".join(f"{name} long" for name in RANKED)
     changes = attempts.groupBy("transaction_id").applyInPandasWithState(
-        _count_changes, "not_winner long, invalid_quantity long", ", ".join(f"{name} long" for name in RANKED), "update", GroupStateTimeout.NoTimeout)
+        _count_changes, COUNTS, state, "update", GroupStateTimeout.NoTimeout)
     query = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoint")
@@ -71,7 +73,7 @@ def stream_removed_rows(spark: SparkSession, folders: dict[str, str], root: str,
 
 def read_removed_rows(spark: SparkSession, root: str) -> DataFrame:
     """The counts after the last batch, one row per reason; 0 where no row was removed."""
-    schema = spark.createDataFrame([], "not_winner long, invalid_quantity long").schema
+    schema = spark.createDataFrame([], COUNTS).schema
     counts = latest_snapshot(spark, f"{root}/counts", schema, 1 << 62)
     sums = counts.agg(*[F.coalesce(F.sum(reason), F.lit(0)).alias(reason) for reason in REASONS])
     return sums.unpivot([], list(REASONS), "reason", "rows")
