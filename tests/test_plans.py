@@ -1,6 +1,6 @@
 """Plan shape: one shuffle for deduplication with a partial top-1, broadcast catalog, no Python."""
 
-from tillroll.operators.cleaning import dedup_transactions
+from tillroll.operators.cleaning import dedup_transactions, filter_valid_quantities
 from tillroll.plans import jobs as J
 
 
@@ -27,3 +27,23 @@ def test_scan_prunes_columns(spark, data_dir):
     from tillroll.plans import queries as q
     plan = plan_of(q.profile_date_kinds(spark, f"{data_dir}/sf0.01"))
     assert "ReadSchema: struct<transaction_date_kind:string>" in plan
+
+
+def test_fact_rows_are_compiled_and_join_the_catalog_once(spark, data_dir):
+    _, raw, cat = J.read_inputs(spark, f"{data_dir}/sf0.01")
+    fact = J.fact_rows(filter_valid_quantities(dedup_transactions(raw)), cat)
+    assert plan_of(fact).count("BroadcastHashJoin") == 1
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = fact.select("*")._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    # The JVM leaves methods of 8000 bytes and more uncompiled.
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
+def test_kpis_scan_the_stored_fact_once_without_a_join(spark, data_dir):
+    from tillroll.plans import queries as q
+    plan = plan_of(q.kpi_revenue_by_category(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan") == 1 and "Join" not in plan

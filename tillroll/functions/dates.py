@@ -3,7 +3,7 @@
 A raw cell arrives as text plus a tag naming the cell's type (``datetime``, ``int``,
 ``float``, ``str``, ``bool`` or null for an empty cell). Numbers are spreadsheet serial
 days; date cells and text are matched against a fixed list of layouts. Everything is a
-built-in Spark expression (regular expressions, arithmetic, ``make_date``), so the parse
+built-in Spark expression (regular expressions, arithmetic, ``try_cast``), so the parse
 runs inside whole-stage code generation and never throws on bad input.
 """
 
@@ -44,31 +44,19 @@ _MONTH_NAME_DAY = r"^[A-Za-z]+ \d{1,2}, \d{4}$"
 
 
 def _month_lookup() -> Column:
-    names: dict[str, int] = {}
+    names: dict[str, str] = {}
     for number, name in enumerate(MONTH_NAMES, start=1):
-        names[name] = number
-        names[name[:3]] = number
+        names[name] = str(number)
+        names[name[:3]] = str(number)
     pairs = []
     for name, number in names.items():
         pairs += [F.lit(name), F.lit(number)]
     return F.create_map(*pairs)
 
 
-def _is_real_date(y: Column, m: Column, d: Column) -> Column:
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    days_in_month = (
-        F.when(m == 2, F.when(leap, 29).otherwise(28))
-        .when(m.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    return (
-        y.isNotNull() & m.isNotNull() & d.isNotNull()
-        & m.between(1, 12) & (d >= 1) & (d <= days_in_month)
-    )
-
-
-def _calendar_date(y: Column, m: Column, d: Column) -> Column:
-    return F.when(_is_real_date(y, m, d), F.make_date(y, m, d))
+def _text_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of three texts, null if one is null or the calendar has no such day."""
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
 
 def _parse_serial(text: Column) -> Column:
@@ -110,33 +98,18 @@ def with_normalized_date(
         .when(core.rlike(_DAY_MONTH_NAME), 3).when(core.rlike(_MONTH_NAME_DAY), 4),
     ).withColumn("_date_parts", F.when(F.col("_date_shape").isNotNull(), F.split(core, r"[-/ ,]+")))
     parts, shape = F.col("_date_parts"), F.col("_date_shape")
-
-    def num(i: int) -> Column:
-        return F.element_at(parts, i).try_cast("int")
-
+    first, second, third = (F.element_at(parts, i) for i in (1, 2, 3))
     months = _month_lookup()
-
-    def month_name(i: int) -> Column:
-        return F.try_element_at(months, F.lower(F.element_at(parts, i)))
-
-    # Year, month and day by layout; for d-M / M-d text the month-first reading wins when real.
-    year = F.when(shape == 1, num(1)).otherwise(num(3))
-    staged = staged.withColumn("_date_y", year).withColumn(
-        "_date_month_first", (shape == 2) & _is_real_date(F.col("_date_y"), num(1), num(2)))
-    month_first = F.col("_date_month_first")
-    staged = staged.select(
-        "*",
-        F.when(shape == 1, num(2)).when(shape == 2, F.when(month_first, num(1)).otherwise(num(2)))
-        .when(shape == 3, month_name(2)).when(shape == 4, month_name(1)).alias("_date_m"),
-        F.when(shape == 1, num(3)).when(shape == 2, F.when(month_first, num(2)).otherwise(num(1)))
-        .when(shape == 3, num(1)).when(shape == 4, num(2)).alias("_date_d"),
-    )
-    text_date = _calendar_date(F.col("_date_y"), F.col("_date_m"), F.col("_date_d"))
-    parsed = F.when(k.isin("int", "float"), _parse_serial(t)).when(is_text, text_date)
-    staged = staged.withColumn("_date_parsed", parsed)
+    year = F.when(shape == 1, first).otherwise(third)
+    month = (F.when(shape == 1, second).when(shape == 2, first)
+             .otherwise(F.try_element_at(months, F.lower(F.when(shape == 3, second).otherwise(first)))))
+    day = F.when(shape == 1, third).when(shape == 3, first).otherwise(second)
+    # Of M-d and d-M, the month-first reading wins when the calendar has it.
+    text_date = F.coalesce(_text_date(year, month, day), F.when(shape == 2, _text_date(third, second, first)))
+    staged = staged.withColumn("_date_parsed", F.when(k.isin("int", "float"), _parse_serial(t)).when(is_text, text_date))
     final = F.when(F.col("_date_parsed").between(F.lit(MIN_DATE), F.lit(MAX_DATE)), F.col("_date_parsed"))
     return staged.withColumn(out, final).drop(
-        "_date_core", "_date_shape", "_date_parts", "_date_y", "_date_month_first", "_date_m", "_date_d", "_date_parsed")
+        "_date_core", "_date_shape", "_date_parts", "_date_parsed")
 
 
 def month_label(date: Column | str) -> Column:

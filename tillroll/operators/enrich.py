@@ -114,12 +114,15 @@ def enrich_products(df: DataFrame, catalog: "ProductCatalog | DataFrame") -> Dat
     return lookup(df, catalog, {"category": "std_category", "price": "std_price"})
 
 
-def clean_lookup(df: DataFrame, catalog: "ProductCatalog | DataFrame") -> DataFrame:
-    """Price fill and name standardisation from a single catalog join (same rows as doing both)."""
+def clean_lookup(df: DataFrame, catalog: "ProductCatalog | DataFrame", enrich: bool = False) -> DataFrame:
+    """Price fill and name standardisation from a single catalog join (same rows as doing both).
+
+    With ``enrich``, the same join appends ``std_category`` and ``std_price`` as well.
+    """
     out = lookup(df.withColumnRenamed("product_name", "_raw_product_name"), catalog,
-                 {"price": "_catalog_price", "product_name": "product_name"})
-    out = out.withColumn("price", F.coalesce(F.col("price"), F.col("_catalog_price")))
-    return out.select(*df.columns)
+                 {"price": "std_price", "product_name": "product_name", "category": "std_category"})
+    out = out.withColumn("price", F.coalesce(F.col("price"), F.col("std_price")))
+    return out.select(*df.columns, *(["std_category", "std_price"] if enrich else []))
 
 
 __all__ = [

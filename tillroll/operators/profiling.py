@@ -215,6 +215,20 @@ RAW_QUALITY_METRICS = (
 )
 
 
+def row_findings(sources: Sequence[str] = EXTRACTS) -> dict[str, Column]:
+    """The findings that are plain counts of rows, over rows with their date in ``_parsed_date``."""
+    qty, price, src = F.col("quantity"), F.col("price"), F.col("source")
+    found: dict[str, Column] = {}
+    for s in sources:
+        found[f"{s}_null_prices"] = F.count_if((src == s) & price.isNull())
+        found[f"{s}_negative_quantity_rows"] = F.count_if((src == s) & (qty < 0))
+        found[f"{s}_zero_quantity_rows"] = F.count_if((src == s) & (qty == 0))
+    found["combined_null_prices"] = F.count_if(price.isNull())
+    found["combined_quantity_lte_zero_rows"] = F.count_if(qty <= 0)
+    found["unparseable_transaction_dates"] = F.count_if(F.col("_parsed_date").isNull())
+    return found
+
+
 def raw_quality_report(raw: DataFrame, sources: Sequence[str] = EXTRACTS) -> DataFrame:
     """The sixteen raw findings, per extract and combined, as one row.
 
@@ -222,18 +236,9 @@ def raw_quality_report(raw: DataFrame, sources: Sequence[str] = EXTRACTS) -> Dat
     counter, and one over the distinct label spellings. Their results are stacked as
     ``(metric, value)`` rows and pivoted into the single report row.
     """
-    qty, price = F.col("quantity"), F.col("price")
     src = F.col("source")
     raw = with_normalized_date(raw, out="_parsed_date")
-    parsed_null = F.col("_parsed_date").isNull()
-    row_counters: dict[str, Column] = {}
-    for s in sources:
-        row_counters[f"{s}_null_prices"] = F.count_if((src == s) & price.isNull())
-        row_counters[f"{s}_negative_quantity_rows"] = F.count_if((src == s) & (qty < 0))
-        row_counters[f"{s}_zero_quantity_rows"] = F.count_if((src == s) & (qty == 0))
-    row_counters["combined_null_prices"] = F.count_if(price.isNull())
-    row_counters["combined_quantity_lte_zero_rows"] = F.count_if(qty <= 0)
-    row_counters["unparseable_transaction_dates"] = F.count_if(parsed_null)
+    row_counters = row_findings(sources)
 
     per_id = raw.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("_all"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import attempt_order, dedup_transactions, filter_valid_quantities
 from tillroll.operators.enrich import ProductCatalog, as_catalog
-from tillroll.plans.jobs import clean_attempts, derive_fact
+from tillroll.plans.jobs import fact_rows
 from tillroll.sources.tables import table_exists
 from tillroll.sources.writers import write_counted
 
@@ -53,7 +53,7 @@ def apply_delivery(rows: DataFrame, catalog: ProductCatalog | DataFrame, root: s
         return
     last = log.orderBy(F.desc("position")).first()
     cat = as_catalog(catalog)
-    arrived = derive_fact(clean_attempts(dedup_transactions(rows), cat), cat).withColumn("_stored", F.lit(False))
+    arrived = fact_rows(dedup_transactions(rows), cat).withColumn("_stored", F.lit(False))
     if last is not None:
         stored = spark.read.parquet(f"{root}/{last.folder}").withColumn("_stored", F.lit(True))
         arrived = stored.unionByName(arrived, allowMissingColumns=True)

@@ -24,7 +24,7 @@ from tillroll.operators.cleaning import (
     normalize_dates,
     standardize_categories,
 )
-from tillroll.operators.enrich import ProductCatalog, as_catalog, clean_lookup, enrich_products, lookup
+from tillroll.operators.enrich import ProductCatalog, as_catalog, clean_lookup, lookup
 from tillroll.operators.validation import enforce_all
 from tillroll.schema import CLEAN_COLUMNS, EXTRACTS, FACT_COLUMNS, RAW_UNION
 from tillroll.session import stage, staged_for_job
@@ -46,10 +46,16 @@ def _keep(df: DataFrame, leading: Sequence[str]) -> DataFrame:
     return df.select(*lead, *rest)
 
 
-def clean_attempts(attempts: DataFrame, catalog: ProductCatalog | DataFrame) -> DataFrame:
-    """The cleaning rules that work on one row at a time; no row is dropped."""
-    out = clean_lookup(normalize_dates(attempts), catalog)
-    return _keep(mask_pii(standardize_categories(out)), CLEAN_COLUMNS)
+def clean_attempts(
+    attempts: DataFrame, catalog: ProductCatalog | DataFrame, enrich: bool = False, masked: bool = False
+) -> DataFrame:
+    """The cleaning rules that work on one row at a time; no row is dropped.
+
+    ``enrich`` adds the catalog's category and price from the same join. ``masked`` says that
+    the contact data are digests already.
+    """
+    out = standardize_categories(clean_lookup(normalize_dates(attempts), catalog, enrich))
+    return _keep(out if masked else mask_pii(out), CLEAN_COLUMNS)
 
 
 def clean_transactions(raw: DataFrame, catalog: ProductCatalog | DataFrame) -> DataFrame:
@@ -62,12 +68,12 @@ def clean_transactions(raw: DataFrame, catalog: ProductCatalog | DataFrame) -> D
     return clean_attempts(filter_valid_quantities(dedup_transactions(raw)), catalog)
 
 
-def derive_fact(merged: DataFrame, catalog: ProductCatalog | DataFrame) -> DataFrame:
-    """Catalog enrichment, revenue and month over cleaned, merged rows."""
-    return _keep(add_month(add_revenue(enrich_products(merged, catalog))), FACT_COLUMNS)
+def fact_rows(attempts: DataFrame, catalog: ProductCatalog | DataFrame, masked: bool = False) -> DataFrame:
+    """Winning attempts as rows of the fact: cleaned, enriched, with revenue and month; no row is dropped."""
+    return _keep(add_month(add_revenue(clean_attempts(attempts, catalog, enrich=True, masked=masked))), FACT_COLUMNS)
 
 
-# What derive_fact adds to the cleaned rows.
+# What the fact has besides the cleaned columns.
 DERIVED_COLUMNS = ("std_category", "std_price", "revenue", "transaction_month")
 
 
@@ -91,7 +97,7 @@ def build_clean_data(raw: DataFrame, catalog: ProductCatalog | DataFrame, source
     cat = as_catalog(catalog)
     # Splitting by source and stacking again keeps exactly the rows of the named sources, so the
     # finished fact is stored once and every later read is a single scan without a join.
-    stored = stage(derive_fact(clean_transactions(raw, cat), cat), "fact")
+    stored = stage(fact_rows(filter_valid_quantities(dedup_transactions(raw)), cat), "fact")
     fact = stored.where(F.col("source").isin(list(sources)))
     cleaning, merge, enrichment = enforce_all(stored, fact)
     cleaned = stored.drop(*DERIVED_COLUMNS)
@@ -172,7 +178,7 @@ __all__ = [
     "audit_cleaning",
     "build_clean_data",
     "clean_transactions",
-    "derive_fact",
+    "fact_rows",
     "ingest_retail_tables",
     "profile_reports",
     "publish_clean_retail",
