@@ -168,6 +168,26 @@ def test_licences_by_dice(spark):
     assert all(r.dice == 1 for r in rows if r.doc_id in (1, 2, 6))
 
 
+def test_licence_notices_inside_other_text(spark):
+    # Invented notices and names.
+    header = license_scan.TEMPLATES["GPL-3.0"][1].replace("modify it under", "modify\n# it under").replace("Free Software", "Free\n# Software")
+    by_nc = "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
+    texts = [
+        (1, "Copyright (c) 2020 Jane Smith and contributors. Released under the MIT License."),
+        (2, f"We took these pictures on a long walk.\nThey are free to share. {by_nc} Please write to us before printing them in a book."),
+        (3, f"#!/bin/sh\n# backup - copies folders\n# Copyright (C) 2020 Jane Smith\n#\n# {header}\n#\n# It comes without any warranty at all.\nset -e\ncp -r a b"),
+        (4, "Text is shared as follows: Licensed under CC BY 4.0. The code is not, it was Released under the MIT License. by us in 2020."),
+        (5, "One of many long lines, licensed under the very new Apache License and its Version 2.0 we think."),
+        (6, "The first part of it is here: Released under the MIT License.\nReleased under the MIT License."),
+    ]
+    rows = license_scan.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.dice, r.passages) for r in rows} == {
+        (1, "MIT", 1, 1), (2, "CC-BY-NC-4.0", 1, 1), (3, "GPL-3.0", 1, 1), (4, "CC-BY-4.0", 1, 1), (4, "MIT", 1, 1), (6, "MIT", 1, 1),
+    }
+    found = {r.doc_id: r.passage for r in rows}
+    assert (found[1], found[2]) == ("Released under the MIT License.", by_nc)
+
+
 def test_rules_decide_over_learned_verdicts(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("good.net", "/en/", "allow")]
     urls = ["http://A.Good.NET/en/1", "http://good.net/de/", "http://notgood.net/en/", "http://net?x=/en/", "no scheme", None, "x://net/a?b#c", "http://a.org/"]

@@ -1,12 +1,13 @@
 """Find licence notices in documents by the Dice coefficient over word bigrams.
 
-Every line and every paragraph is compared with licence templates. With DataFrame functions
-only: texts are split and joined on the executors' JVMs.
+Lines, paragraphs and stretches of words inside them are compared with licence templates. With
+DataFrame functions only: texts are split and compared on the executors' JVMs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,62 +63,144 @@ TEMPLATES = {
 }
 
 
+# What stands between two words.
+GAP = r"[^\p{L}\p{N}]+"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is referred to."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(text), GAP), "")
+
+
+def _pairs(words: Column) -> Column:
+    """All word pairs in order; a text of one word has none."""
+    return _let(
+        words,
+        lambda w: F.zip_with(
+            F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
+            F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0))),
+            lambda a, b: F.concat_ws(" ", a, b),
+        ),
+    )
+
 
+def _dice(pairs: Column, wanted: Column) -> Column:
+    return 2 * F.size(F.array_intersect(pairs, wanted)) / (F.size(F.array_distinct(pairs)) + F.size(wanted))
 
-def _bigrams(words: Column) -> Column:
-    """The set of word pairs; a text of one word has none."""
-    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    first = F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(first, following, lambda a, b: F.concat_ws(" ", a, b)))
+
+def _whole_passages(text: Column, near: Column, min_dice: float) -> Column:
+    """Lines, and paragraphs of several lines, that are notices as a whole."""
+    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
+
+    def nearest(passage: Column) -> Column:
+        best = lambda pairs: F.array_min(F.transform(near, lambda t: F.struct((-_dice(pairs, t["wanted"])).alias("distance"), t["license"].alias("license"))))
+        return _let(_let(_pairs(_words(passage)), best), lambda b: F.struct(b["distance"].alias("distance"), b["license"].alias("license"), passage.alias("passage")))
+
+    return F.filter(F.transform(F.concat(F.split(text, "\n"), paragraphs), nearest), lambda p: p["distance"] <= -min_dice)
+
+
+def _stretches(text: Column, shared: Column, near: Column, min_dice: float) -> Column:
+    """Notices anywhere in the text, none overlapping a nearer one.
+
+    Taking in a neighbouring pair of the template never lowers the coefficient, and a pair
+    that is not in the template never raises it. The best stretch therefore goes from the
+    start of a run of the template's pairs to the end of one.
+    """
+
+    def of_template(pairs: Column, places: Column, t: Column) -> Column:
+        def between(at: Column) -> Column:
+            starts = F.filter(at, lambda x, i: (i == 0) | (F.get(at, i - 1) < x - 1))
+            ends = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) > x + 1))
+            reach = lambda s, i, e: F.transform(
+                # Runs are at least two places apart.
+                F.filter(F.slice(e, i + 1, F.floor(t["longest"] / 2).cast("int") + 1), lambda x: x - s < t["longest"]),
+                lambda x: F.struct(
+                    (-_let(F.slice(pairs, s + 1, x - s + 1), lambda p: _dice(p, t["wanted"]))).alias("distance"),
+                    (s - x).alias("shortness"), t["license"].alias("license"), s.alias("start"), x.alias("end"),
+                ),
+            )
+            return _let(ends, lambda e: F.flatten(F.transform(starts, lambda s, i: reach(s, i, e))))
+
+        at = F.filter(places, lambda i: F.array_contains(t["wanted"], F.get(pairs, i)))
+        return F.filter(_let(at, between), lambda w: w["distance"] <= -min_dice)
+
+    def chosen(pieces: Column, pairs: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(pairs)), lambda i: F.array_contains(shared, F.get(pairs, i)))
+        found = _let(places, lambda at: F.array_sort(F.flatten(F.transform(near, lambda t: of_template(pairs, at, t)))))
+        none = F.array().cast("array<struct<distance:double,shortness:int,license:string,start:int,end:int>>")
+        apart = F.aggregate(
+            found, none,
+            lambda kept, w: F.when(F.exists(kept, lambda k: (k["start"] <= w["end"]) & (w["start"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(w))),
+        )
+        cut = lambda w: F.array_join(F.slice(pieces, w["start"] + 1, w["end"] - w["start"] + 2), "")
+        return F.transform(apart, lambda w: F.struct(w["distance"].alias("distance"), w["license"].alias("license"), F.regexp_replace(cut(w), r"\s+$", "").alias("passage")))
+
+    # Words with what follows them, so that a stretch can be given as it stands in the text.
+    pieces = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    words = lambda found: F.transform(found, lambda p: F.lower(F.regexp_replace(p, GAP, "")))
+    return _let(pieces, lambda found: _let(_pairs(words(found)), lambda pairs: chosen(found, pairs)))
 
 
 def find_licenses(documents: DataFrame, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """The licence notices of ``documents`` (``doc_id``, ``text``), one row per document and licence.
 
     Returns ``doc_id``, ``license``, ``dice`` (the best of its passages), ``passage`` (the text
-    that scored it) and ``passages`` (how many reached ``min_dice``). A passage is a line, or a
-    paragraph of several lines between empty ones, and counts for the template nearest to it;
-    of equally near ones, the first by name. Documents without text or notice give no row, and
-    rows that repeat a ``doc_id`` count as one document.
+    that scored it) and ``passages`` (how many different ones reached ``min_dice``). A passage
+    is a line, a paragraph of several lines between empty ones, or a stretch of words anywhere
+    in the text, up to (2 - min_dice) / min_dice times as long as the template. It counts for
+    the template nearest to it; of equally near ones, the first by name. A stretch within a
+    line or paragraph that counts for the same licence is not counted again. Documents without
+    text or notice give no row, and rows that repeat a ``doc_id`` count as one document.
 
-    A Dice coefficient of t needs two sets whose sizes differ by a factor of (2 - t) / t at
-    most. Templates are therefore joined by size, so that most passages meet none of them.
+    A Dice coefficient of t needs a share of t / (2 - t) of the template's word pairs at least.
+    Only documents that hold so many of them are looked at closely.
     """
     spark = documents.sparkSession
-    rows = [(name, text) for name, texts in templates.items() for text in texts]
-    known = spark.createDataFrame(rows, "license string, template string").select(
-        "license", _bigrams(_words(F.col("template"))).alias("wanted")
-    )
     widest = (2 - min_dice) / min_dice
-    least = math.floor(min(len(t.split()) for _, t in rows) / widest)
-    # One row per template and admissible size: bounded by the templates, so safe to broadcast.
-    by_size = F.broadcast(
-        known.withColumn("n", F.size("wanted")).select(
-            "license", "wanted",
-            F.explode(F.sequence(F.ceil(F.col("n") / widest - 1e-9).cast("int"), F.floor(F.col("n") * widest + 1e-9).cast("int"))).alias("size"),
-        )
-    )
-    paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
-    passages = (
-        documents.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
-        .withColumn("words", _words(F.col("passage")))
-        .where(F.size("words") >= max(2, least - 1))
-        .select("doc_id", "passage", _bigrams(F.col("words")).alias("pairs"))
-        .withColumn("size", F.size("pairs"))
+    rows = [(name, text) for name, texts in templates.items() for text in texts]
+    known = (
+        spark.createDataFrame(rows, "license string, template string")
+        .select("license", _pairs(_words(F.col("template"))).alias("pairs"))
+        .select("license", F.array_distinct("pairs").alias("wanted"), F.size("pairs").alias("n"))
+        .collect()
     )
-    common = F.size(F.array_intersect("pairs", "wanted"))
-    scored = (
-        passages.join(by_size, "size")
-        .withColumn("dice", 2 * common / (F.col("size") + F.size("wanted")))
-        .where(F.col("dice") >= min_dice)
+    template = lambda r: F.struct(
+        F.lit(r.license).alias("license"), F.lit(r.wanted).alias("wanted"),
+        F.lit(math.ceil(len(r.wanted) / widest - 1e-9)).alias("least"), F.lit(math.floor(r.n * widest + 1e-9)).alias("longest"),
     )
-    nearest = scored.groupBy("doc_id", "passage").agg(
-        F.min(F.struct((-F.col("dice")).alias("distance"), "license")).alias("best")
+    all_templates = F.array(*map(template, known))
+    all_pairs = F.lit(sorted({pair for r in known for pair in r.wanted}))
+
+    def notices(text: Column) -> Column:
+        def close(shared: Column, near: Column) -> Column:
+            return _let(
+                _whole_passages(text, near, min_dice),
+                lambda whole: F.concat(
+                    F.transform(whole, lambda p: p.withField("counted", F.lit(1))),
+                    F.transform(
+                        _stretches(text, shared, near, min_dice),
+                        lambda s: s.withField("counted", (~F.exists(whole, lambda p: (p["license"] == s["license"]) & p["passage"].contains(s["passage"]))).cast("int")),
+                    ),
+                ),
+            )
+
+        enough = lambda shared: F.filter(all_templates, lambda t: F.size(F.array_intersect(shared, t["wanted"])) >= t["least"])
+        return _let(
+            F.array_intersect(_pairs(_words(text)), all_pairs),
+            lambda shared: _let(enough(shared), lambda near: F.when(F.size(near) > 0, close(shared, near))),
+        )
+
+    nearest = (
+        documents.select("doc_id", F.explode(notices(F.col("text"))).alias("found"))
+        .groupBy("doc_id", F.col("found.passage").alias("passage"))
+        .agg(F.min(F.struct("found.distance", "found.license")).alias("best"), F.max("found.counted").alias("counted"))
     )
     return nearest.groupBy("doc_id", F.col("best.license").alias("license")).agg(
         (-F.min("best.distance")).alias("dice"),
         F.min_by("passage", F.struct("best.distance", "passage")).alias("passage"),
-        F.count("*").alias("passages"),
+        F.sum("counted").alias("passages"),
     )
