@@ -188,6 +188,33 @@ def test_licence_notices_inside_other_text(spark):
     assert (found[1], found[2]) == ("Released under the MIT License.", by_nc)
 
 
+def test_look_alike_licences_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    root = "Licensed under the {} license. See the LICENSE file in the project root for license information."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    third = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    cc = "This work is licensed under a Creative Commons {} License."
+    expected = [
+        (gnu.format("program", "General Public License", "2"), {"GPL-2.0"}), (gnu.format("program", "General Public License", "3"), {"GPL-3.0"}),
+        (gnu.format("program", "Affero General Public License", "3"), {"AGPL-3.0"}),
+        (gnu.format("library", "Lesser General Public License", "2.1"), {"LGPL-2.1"}), (gnu.format("library", "Lesser General Public License", "3"), {"LGPL-3.0"}),
+        (gnu.format("library", "Library General Public License", "2"), {"LGPL-2.0"}),
+        (f"{bsd}\n\n1. Source code keeps this notice.", {"BSD"}), (f"{bsd}\n\n3. {third}", {"BSD", "BSD-3-Clause"}),
+        (root.format("MIT"), {"MIT"}), (root.format("Example"), set()),
+        ("Use of this source code is governed by an MIT-style license that can be found in the LICENSE file.", {"MIT"}),
+        (cc.format("Attribution 3.0 Unported"), {"CC-BY-3.0"}), (cc.format("Attribution-NoDerivatives 4.0 International"), {"CC-BY-ND-4.0"}),
+        (cc.format("Attribution-NonCommercial-ShareAlike 4.0 International"), {"CC-BY-NC-SA-4.0"}),
+        ("This work is licensed under the GNU General Public License.", {"GPL"}), ("Licensed under the Apache License, Version 1.1.", {"Apache-1.1"}),
+    ]
+    expected += [(text, {name}) for name, texts in license_scan.TEMPLATES.items() for text in texts]
+    # Alone in the text, and between other words.
+    texts = [(2 * i + j, t) for i, (text, _) in enumerate(expected) for j, t in enumerate((text, f"Some words before. {text} And some after."))]
+    found = {i: set() for i, _ in texts}
+    for r in license_scan.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert [(text, found[i]) for i, text in texts] == [(text, expected[i // 2][1]) for i, text in texts]
+
+
 def test_rules_decide_over_learned_verdicts(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("good.net", "/en/", "allow")]
     urls = ["http://A.Good.NET/en/1", "http://good.net/de/", "http://notgood.net/en/", "http://net?x=/en/", "no scheme", None, "x://net/a?b#c", "http://a.org/"]

@@ -12,7 +12,33 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Short public notices and the standard wording of short licences, by SPDX identifier.
+
+def _gnu_header(subject: str, name: str, version: str) -> str:
+    return (
+        f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    kinds = {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }
+    versions = {"4.0": "4.0 International", "3.0": "3.0 Unported", "2.5": "2.5 Generic", "2.0": "2.0 Generic"}
+    return {
+        f"CC-{kind}-{version}": [
+            f"Licensed under CC {kind} {version}.",
+            f"This work is licensed under a Creative Commons {name} {edition} License.",
+        ]
+        for kind, name in kinds.items()
+        for version, edition in versions.items()
+    }
+
+
+# Short public notices and the standard wording of short licences, by SPDX identifier. Wording
+# that all versions or variants of a licence share stands under the family's name: GPL, LGPL,
+# AGPL and BSD. Only its own clauses tell one BSD licence from another.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
@@ -21,21 +47,42 @@ TEMPLATES = {
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file.",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
+    "GPL": ["This work is licensed under the GNU General Public License."],
+    "GPL-1.0": [_gnu_header("program", "General Public License", "1")],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        _gnu_header("program", "General Public License", "2"),
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License version 2 as published by the Free Software Foundation.",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+        _gnu_header("program", "General Public License", "3"),
+    ],
+    "LGPL": ["This work is licensed under the GNU Lesser General Public License."],
+    "LGPL-2.0": [_gnu_header("library", "Library General Public License", "2")],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        _gnu_header("library", "Lesser General Public License", "2.1"),
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        _gnu_header("program", "Lesser General Public License", "3"),
+        _gnu_header("library", "Lesser General Public License", "3"),
+    ],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License."],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        _gnu_header("program", "Affero General Public License", "3"),
     ],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
@@ -44,24 +91,27 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "BSD-3-Clause": [
+    "BSD": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "BSD-3-Clause": [
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "BSD-4-Clause": [
+        "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
     ],
-}
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
+} | _creative_commons()
 
+# Words that name a licence or its variant. Like version numbers, those of a template must be in
+# a notice: "licensed under the ... license, see the file ..." alone says nothing.
+NAMING = set(
+    "mit apache gnu affero lesser library mozilla bsd cc nc sa nd creative commons noncommercial sharealike noderivatives".split()
+)
 
 # What stands between two words.
 GAP = r"[^\p{L}\p{N}]+"
@@ -92,12 +142,18 @@ def _dice(pairs: Column, wanted: Column) -> Column:
     return 2 * F.size(F.array_intersect(pairs, wanted)) / (F.size(F.array_distinct(pairs)) + F.size(wanted))
 
 
+def _likeness(pairs: Column, t: Column, min_dice: float) -> Column:
+    """The coefficient of a passage and a template, 0 if it is too small or a naming word is missing."""
+    named = lambda: F.size(F.array_except(t["names"], F.split(F.array_join(pairs, " "), " "))) == 0
+    return _let(_dice(pairs, t["wanted"]), lambda dice: F.when((dice >= min_dice) & named(), dice).otherwise(0.0))
+
+
 def _whole_passages(text: Column, near: Column, min_dice: float) -> Column:
     """Lines, and paragraphs of several lines, that are notices as a whole."""
     paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
 
     def nearest(passage: Column) -> Column:
-        best = lambda pairs: F.array_min(F.transform(near, lambda t: F.struct((-_dice(pairs, t["wanted"])).alias("distance"), t["license"].alias("license"))))
+        best = lambda pairs: F.array_min(F.transform(near, lambda t: F.struct((-_likeness(pairs, t, min_dice)).alias("distance"), t["license"].alias("license"))))
         return _let(_let(_pairs(_words(passage)), best), lambda b: F.struct(b["distance"].alias("distance"), b["license"].alias("license"), passage.alias("passage")))
 
     return F.filter(F.transform(F.concat(F.split(text, "\n"), paragraphs), nearest), lambda p: p["distance"] <= -min_dice)
@@ -119,7 +175,7 @@ def _stretches(text: Column, shared: Column, near: Column, min_dice: float) -> C
                 # Runs are at least two places apart.
                 F.filter(F.slice(e, i + 1, F.floor(t["longest"] / 2).cast("int") + 1), lambda x: x - s < t["longest"]),
                 lambda x: F.struct(
-                    (-_let(F.slice(pairs, s + 1, x - s + 1), lambda p: _dice(p, t["wanted"]))).alias("distance"),
+                    (-_let(F.slice(pairs, s + 1, x - s + 1), lambda p: _likeness(p, t, min_dice))).alias("distance"),
                     (s - x).alias("shortness"), t["license"].alias("license"), s.alias("start"), x.alias("end"),
                 ),
             )
@@ -152,7 +208,8 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] = TEMPLA
     that scored it) and ``passages`` (how many different ones reached ``min_dice``). A passage
     is a line, a paragraph of several lines between empty ones, or a stretch of words anywhere
     in the text, up to (2 - min_dice) / min_dice times as long as the template. It counts for
-    the template nearest to it; of equally near ones, the first by name. A stretch within a
+    the template nearest to it; of equally near ones, the first by name. Version numbers and words of ``NAMING`` in the template must be in the
+    passage. A stretch within a
     line or paragraph that counts for the same licence is not counted again. Documents without
     text or notice give no row, and rows that repeat a ``doc_id`` count as one document.
 
@@ -168,8 +225,9 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] = TEMPLA
         .select("license", F.array_distinct("pairs").alias("wanted"), F.size("pairs").alias("n"))
         .collect()
     )
+    names = lambda r: sorted({w for pair in r.wanted for w in pair.split() if w in NAMING or w.isdecimal() and w != "0"})
     template = lambda r: F.struct(
-        F.lit(r.license).alias("license"), F.lit(r.wanted).alias("wanted"),
+        F.lit(r.license).alias("license"), F.lit(r.wanted).alias("wanted"), F.array(*map(F.lit, names(r))).cast("array<string>").alias("names"),
         F.lit(math.ceil(len(r.wanted) / widest - 1e-9)).alias("least"), F.lit(math.floor(r.n * widest + 1e-9)).alias("longest"),
     )
     all_templates = F.array(*map(template, known))
