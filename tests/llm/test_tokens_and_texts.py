@@ -54,6 +54,29 @@ def test_prefix_counts_are_those_of_the_library():
     same()
 
 
+def test_long_texts_without_spaces_are_cut_in_one_pass():
+    counter, chance = token_counts.PrefixCounter(PIECES), random.Random(8)
+    model, encoded = counter.model, []
+
+    class Watched:
+        def encode(self, text, **options):
+            encoded.append(len(text))
+            return model.encode(text, **options)
+
+    counter.model = Watched()
+    # Made-up texts: Chinese characters, random letters and digits, code without spaces, one letter.
+    kinds = ["".join(map(chr, range(0x4E00, 0x5200))), "abcdefghijklmnopqrstuvwxyzABCDEFXYZ0123456789+/", ["function(", "return", "this.", "value", ");", "x=", "0"], "a"]
+    for kind in kinds:
+        text = "".join(chance.choices(kind, k=20_000))
+        encoded.clear()
+        cut = counter.longest_prefix(text, 1000)
+        # The whole text once, then only pairs of pieces.
+        assert sum(n > 100 for n in encoded) == 1
+        assert len(model.encode(text[:cut])) <= 1000
+        assert all(len(model.encode(text[:i])) > 1000 for i in range(cut + 1, cut + 60))
+        assert counter.prefix_counts(text[:300]) == [len(model.encode(text[:i])) for i in range(1, 301)]
+
+
 def test_token_counts_of_odd_rows(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, " "), (3, "é b")], "doc_id long, text string")
     found = [tuple(r)[:3] for r in token_counts.count_tokens(rows, PIECES).collect()]

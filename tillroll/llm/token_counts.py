@@ -4,10 +4,16 @@ A SentencePiece model whose pieces never cross from a word into the following sp
 the text word by word. The count up to any place is therefore the count up to the start of its
 word, already known, plus that of the word's beginning: one pass over the words gives a table
 of counts from which any prefix is answered without encoding it.
+
+Within a word, too, one pass gives the count of every beginning. In byte-pair encoding, what
+stands before the last token of a text is encoded as it is alone, and a sequence of tokens is
+the encoding of its text if that holds for each two neighbours. So the last token of each
+beginning is the piece that stays apart from the last token before it.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,22 +26,64 @@ from pyspark.sql import DataFrame
 # Words held per Python process; the dictionary starts anew when it is full.
 CACHED_WORDS = 400_000
 SPACE = "▁"
+# A character for private use, which pieces do not hold: what follows is encoded as within a word.
+APART = "\ue000"
 
 
 class PrefixCounter:
-    """Counts tokens of prefixes with a SentencePiece model, without begin or end tokens."""
+    """Counts tokens of prefixes, without begin or end tokens.
+
+    For byte-pair models of SentencePiece that leave characters as they are.
+    """
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces = map(self.model.id_to_piece, range(self.model.vocab_size()))
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces):
+        model, ids = self.model, range(self.model.vocab_size())
+        self.pieces = {model.id_to_piece(i) for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces):
             raise ValueError(f"{path} has pieces that cross words")
+        self.longest = max(map(len, self.pieces))
+        self.has_bytes = any(map(model.is_byte, ids))
+        self.before = len(model.encode(APART))
         self.known: dict[str, int] = {}
+        self.neighbours: dict[tuple[str, str], bool] = {}
 
     def _count(self, chunk: str) -> int:
         """Tokens of a word with the spaces before it (the model adds the first one itself)."""
         return len(self.model.encode(chunk[1:])) if len(chunk) > 1 else 1
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether two pieces in a row are encoded as these two."""
+        pair = (left, right)
+        if pair not in self.neighbours:
+            if len(self.neighbours) > CACHED_WORDS:
+                self.neighbours.clear()
+            found = self.model.encode(APART + left + right, out_type=str)[self.before :]
+            self.neighbours[pair] = found == [piece for piece in pair if piece]
+        return self.neighbours[pair]
+
+    def _beginnings(self, chunk: str, budget: float = math.inf) -> list[int]:
+        """Tokens of the beginnings of a word by their length, as far as any keeps to ``budget``."""
+        text = chunk.replace(" ", SPACE)
+        counts, last, within = [0], [""], 0
+        for end in range(1, len(text) + 1):
+            # Each count builds on one of the ``longest`` before it.
+            if end - within > self.longest:
+                break
+            for start in range(max(0, end - self.longest), end):
+                piece = text[start:end]
+                if piece in self.pieces and self._stay_apart(last[start], piece):
+                    tokens = 1
+                    break
+            else:  # An unknown character: its bytes, or one token for all in a row.
+                piece = ""
+                tokens = len(text[start].encode()) if self.has_bytes else int(start == 0 or last[start] != "")
+            counts.append(counts[start] + tokens)
+            last.append(piece)
+            if counts[end] <= budget:
+                within = end
+        return counts
+
     def table(self, text: str) -> tuple[list[str], np.ndarray]:
         """The words of a text, each with the spaces before it, and the tokens up to their ends.
 
@@ -59,7 +107,7 @@ class PrefixCounter:
         chunks, ends = self.table(text)
         out, before = [0], 0
         for chunk, end in zip(chunks, ends.tolist()):
-            out += [before + self._count(chunk[:i]) for i in range(1, len(chunk))] + [end]
+            out += [before + n for n in self._beginnings(chunk)[1:]]
             before = end
         return out[2:]
 
@@ -71,7 +119,7 @@ class PrefixCounter:
         # A longer prefix may have fewer tokens, but counts at the ends of words only grow.
         whole = int(np.searchsorted(ends, budget, "right"))
         before = int(ends[whole - 1]) if whole else 0
-        inside = next((i for i in range(len(chunks[whole]) - 1, 0, -1) if before + self._count(chunks[whole][:i]) <= budget), 0)
+        inside = max((i for i, n in enumerate(self._beginnings(chunks[whole], budget - before)) if n <= budget - before), default=0)
         return max(0, sum(map(len, chunks[:whole])) + inside - 1)
 
 
