@@ -11,11 +11,24 @@ from tillroll.llm import decontaminate, language_id, line_dedup, packing, simhas
 from tillroll.session import stage
 
 
+# Each row's own key, from the first stage on: ids may be missing or repeated.
+ROW = "_row"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts under their rows' keys, for operators that know documents by ``doc_id``."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fit none of the languages of the corpus, or have no letters."""
-    found = language_id.identify(docs, language_id.learn(docs))
-    rejected = stage(found.where("not accepted").select("doc_id"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that fit none of the languages of the corpus, or have no letters.
+
+    Gives each row its key. The rows are stored with it, as it could differ if computed again.
+    """
+    docs = stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+    found = language_id.identify(_by_row(docs), language_id.learn(docs))
+    rejected = stage(found.where("not accepted").select(F.col("doc_id").alias(ROW)), "rejected")
+    return docs.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,17 +38,22 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    others = stage(groups.where("doc_id <> component_id").select("doc_id"), "duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each near-duplicate group: the first row with the smallest id.
+
+    A row without an id stays only if no row of its group has one.
+    """
+    groups = simhash.near_duplicates(_by_row(docs), shingle_words=3, distance=3).withColumnRenamed("doc_id", ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = stage(first.select(f"first.{ROW}"), "first-of-groups")
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat ten words in a row of a benchmark item, or a whole short item."""
-    hits = decontaminate.benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
-    leaks = stage(hits.where(F.size("spans") > 0).select("doc_id"), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    hits = decontaminate.benchmark_hits(_by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
+    leaks = stage(hits.where(F.size("spans") > 0).select(F.col("doc_id").alias(ROW)), "leaks")
+    return docs.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
