@@ -50,8 +50,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that repeat ten words in a row of a benchmark item, or a whole short item."""
-    hits = decontaminate.benchmark_hits(_by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
+    """Drops documents that repeat ten words in a row of a benchmark item.
+
+    Shorter items, such as "yes" or "42", stand in many documents that never saw the benchmark.
+    """
+    hits = decontaminate.benchmark_hits(_by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10, short_items=False)
     leaks = stage(hits.where(F.size("spans") > 0).select(F.col("doc_id").alias(ROW)), "leaks")
     return docs.join(leaks, ROW, "left_anti").select(docs.columns)
 

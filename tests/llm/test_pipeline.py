@@ -36,3 +36,10 @@ def test_leaking_rows_go_alone(spark, scratch_dir):
     spark.createDataFrame([("a", PROSE)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     docs = documents(spark, [(None, PROSE), (1, PROSE), (1, OTHER), (None, OTHER)])
     assert places(corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)) == [2, 3]
+
+
+def test_short_benchmark_items_drop_nothing(spark, scratch_dir):
+    items = [("a", PROSE), ("b", "bees"), ("c", "until supper is ready"), ("d", "!")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = documents(spark, [(1, OTHER), (2, "bees bees bees bees bees bees bees bees bees bees bees"), (3, f"{OTHER} {PROSE}")])
+    assert places(corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)) == [0, 1]

@@ -133,11 +133,11 @@ def _match(items: list[tuple[str | None, list[bytes]]], window: int):
     return run
 
 
-def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES, short_items: bool = True) -> DataFrame:
     """Where ``documents`` (``doc_id``, ``text``) repeat ``window`` words of a ``benchmark`` item.
 
-    An item (``item_id``, ``text``) shorter than that must occur whole; one without words
-    never occurs. Returns one row per document: ``doc_id``, ``n_words``, ``spans`` (hit words
+    An item (``item_id``, ``text``) shorter than that must occur whole, or is left out without
+    ``short_items``; one without words never occurs. Returns one row per document: ``doc_id``, ``n_words``, ``spans`` (hit words
     from ``start`` up to ``end``, merged and in order) and ``item_ids`` (sorted as text, each
     once; items without an id are found but not named). Null texts have no words.
 
@@ -151,7 +151,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     rows, parts = documents.select("doc_id", "text"), []
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        parts.append(rows.mapInArrow(_match([(r.item_id, words_of(r.text)) for r in mine], window), SPANS))
+        worded = [(r.item_id, words_of(r.text)) for r in mine]
+        parts.append(rows.mapInArrow(_match([x for x in worded if short_items or len(x[1]) >= window], window), SPANS))
     return parts[0] if blocks == 1 else _merged(parts)
 
 
