@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, fingerprints, language_id, license_scan, line_dedup, packing, simhash, token_counts, url_filter, warc
+from tillroll.llm import (
+    centroids,
+    decontaminate,
+    fingerprints,
+    language_id,
+    license_scan,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    token_counts,
+    url_filter,
+    warc,
+    whitening,
+)
 from tillroll.session import scratch_path
 
 # The operators' list for judging pages.
@@ -101,3 +115,29 @@ def page_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether to allow or block the URL of each page."""
     judged = url_filter.judge(_read(spark, input_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each."""
+    vectors = _read(spark, input_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = whitening.fit(vectors, components=32)
+    count, explained, error = (found.centre.count, found.explained, found.identity_error) if found else (0, [], 0.0)
+    rows = whitening.whiten(vectors, found).select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(explained).cast("array<double>"), "place").alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which documents are good enough to keep, and the counts that speak for or against them."""
+    judged = quality.judge(_read(spark, input_dir, "documents"), _read(spark, input_dir, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "goodness"
+    )
+
+
+def embedding_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding, after ten rounds of moving them."""
+    vectors = _read(spark, input_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return centroids.cluster(vectors, clusters=8, rounds=10, dimension=64).withColumnRenamed("id", "vec_id")
