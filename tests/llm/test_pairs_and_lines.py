@@ -13,12 +13,12 @@ from tillroll.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from tillroll.llm.simhash import fingerprint, link_close, near_duplicates
 from tillroll.operators.components import connected_components
 
-DOC = "doc_id long, text string, fingerprint string, position int"
+DOC = "doc_id long, text string, fingerprint string, position int, doc string, text_hash int, keep string, row string, place string"
 
 
 def documents(spark, texts):
     """Documents with columns named like those that the operators use themselves."""
-    return spark.createDataFrame([(i, t, "x", 7) for i, t in texts], DOC)
+    return spark.createDataFrame([(i, t, "x", 7, "doc", 8, "keep", "row", "place") for i, t in texts], DOC)
 
 
 def components_of(nodes, linked):
@@ -87,7 +87,7 @@ def test_repeated_lines_go_everywhere(spark):
     found = {r.doc_id: (r.text, r.n_dropped) for r in rows}
     # "rare" is in 13 documents and "menu" in 14; the empty line always stays.
     assert found == {i: (f" own line {i}\n", 3) for i in range(12)} | {12: ("", 1), 13: (None, 0), 14: ("", 0), 15: ("", 1), None: ("x", 1)}
-    assert rows[0].fingerprint == "x" and rows[0].position == 7
+    assert {tuple(r)[2:-1] for r in rows} == {("x", 7, "doc", 8, "keep", "row", "place")}
     assert drop_repeated_lines(documents(spark, [])).count() == 0
 
 
@@ -138,3 +138,17 @@ def test_benchmark_passages_match_brute_force(spark, block_bytes):
         n, hit, found = brute_hits(text, items)
         assert (rows[i].n_words, {p for s in rows[i].spans for p in range(s.start, s.end)}, rows[i].item_ids) == (n, hit, found)
     assert benchmark_hits(documents(spark, texts), benchmark.limit(0)).where("size(spans) > 0").count() == 0
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 26, 60_000])
+def test_words_that_repeat_over_and_over(spark, block_bytes):
+    """A long row of equal words costs no more than other texts, and rows of one id stay apart."""
+    long = "zero " * 1_000_000
+    items = [(1, "zero " * 10_000), (2, "zero " * 9 + "one"), (3, "zero one " * 6), (4, "two " * 30)]
+    texts = [(1, long), (1, long), (1, "zero " * 10 + "three"), (1, "three " + "zero one " * 5), (None, "one " + "zero " * 9 + "one")]
+    rows = benchmark_hits(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes).collect()
+    found = sorted((r.n_words, [tuple(s) for s in r.spans], r.item_ids) for r in rows)
+    assert found == [
+        (11, [(0, 10)], ["1"]), (11, [(1, 11)], ["2"]), (11, [(1, 11)], ["3"]),
+        (1_000_000, [(0, 1_000_000)], ["1"]), (1_000_000, [(0, 1_000_000)], ["1"]),
+    ]

@@ -1,6 +1,7 @@
 """Packing, token counts, fingerprints, languages, licences, URLs and archives."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -169,14 +170,26 @@ def test_languages_of_unseen_documents(spark, data_dir):
 
 
 def test_character_models_sum_to_one():
-    models = language_id._fit([Counter({"abba": 3, "bab": 2, "cab": 1})], ["x"])
-    for start in ("", "a", "ab", "cab"):
-        # The chance of each letter after the start, or of the word's end.
-        bits = models.bits([start + c for c in "abc"] + [start]) if start else None
-        if start:
-            spaces = models.bits([start + c for c in "abc"])
-            assert bits.shape == (4, 1) and np.isfinite(spaces).all()
-            assert 2.0 ** -bits[3, 0] <= 1
+    models = language_id._fit([Counter({"abba": 3, "bab": 2, "cab": 1}), Counter({"cc": 5, "a": 4})], ["x", "y"])
+    words = ["".join(w) for n in range(1, 10) for w in itertools.product("abc", repeat=n)]
+    # Together, all words are certain, but for longer ones and those with letters never seen.
+    total = np.exp2(-models.bits(words)).sum(axis=0)
+    assert (total > 0.8).all() and (total <= 1 + 1e-9).all()
+
+
+def test_number_signs_are_no_letters(spark):
+    texts = spark.createDataFrame([(1, "en", "the cat sat on the mat"), (2, "en", "a dog ran to the cat"), (1, "fr", "le chat est sur le lit"), (1, "fr", "un chien est parti")],
+                                  "doc_id long, lang string, text string")
+    models = language_id.learn(texts)
+    odd = spark.createDataFrame([(1, "\u00bd \u00b2 \u2460"), (2, "\u00b2the\u00b2 \u2460cat"), (3, "le lit\u00bd")], "doc_id long, text string")
+    assert [r.language for r in language_id.identify(odd, models).collect()] == ["und", "en", "fr"]
+
+
+def test_rows_without_or_with_repeated_ids_teach_their_own_language(spark):
+    rows = [(None if i % 2 else 7, lang, f"{text} {i}") for i in range(20) for lang, text in (("en", "the cat sat on the mat"), ("fr", "le chat est sur le lit"))]
+    models = language_id.learn(spark.createDataFrame(rows * 3, "doc_id long, lang string, text string"))
+    found = language_id.identify(spark.createDataFrame(rows, "doc_id long, lang string, text string"), models).collect()
+    assert [r.language for r in found] == [lang for _, lang, _ in rows]
 
 
 def test_licences_by_dice(spark):

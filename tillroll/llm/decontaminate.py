@@ -12,16 +12,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.stored_rows import stored, with_place
+
 # On lower-cased UTF-8: digits, a to z and everything outside ASCII make up words.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 # Benchmark text that is broadcast at once; larger benchmarks take several passes.
 BLOCK_BYTES = 64 << 20
+# Shared fingerprints that are extended at once.
+PAIRS = 1 << 18
 NONE = np.uint64(2**64 - 1)
 
-SPANS = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, item_ids array<string>"
+SPANS = "n_words long, spans array<struct<start:int,end:int>>, item_ids array<string>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -59,46 +64,81 @@ def _winnow(words: np.ndarray, size: int) -> tuple[int, np.ndarray, np.ndarray]:
     return k, grams[at], at
 
 
+def _surroundings(words: np.ndarray, at: np.ndarray, size: int, k: int) -> np.ndarray:
+    """A hash of all words that a window of ``size`` words around the k-gram at each place can hold."""
+    reach = size - k
+    padded = np.concatenate([np.zeros(reach, np.uint64), words.astype(np.uint64), np.zeros(reach, np.uint64)])
+    out = np.zeros(len(at), np.uint64)
+    for i in range(k + 2 * reach):
+        out = (out ^ padded[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
+
+
 class _Index:
-    """Fingerprints of one block of items, for windows of one size."""
+    """Fingerprints of one block of items, for windows of one size.
+
+    Places with equal surroundings extend to equal hits. An item has one entry for all of them, and
+    a document looks them up once, so words that repeat over and over cost no more than others.
+    """
 
     def __init__(self, items: list[np.ndarray], numbers: list[int], size: int):
         gap = np.zeros(size, np.int64)
         self.size = size
         self.words = np.concatenate([x for words in items for x in (gap, words)] + [gap])
-        self.item = np.concatenate([np.full(size + len(w), i) for w, i in zip(items, numbers)] + [gap])
+        item = np.concatenate([np.full(size + len(w), i) for w, i in zip(items, numbers)] + [gap])
         self.k, hashes, at = _winnow(self.words, size)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.at = hashes[order], at[order]
+        around = _surroundings(self.words, at, size, self.k).view(np.int64)
+        _, one = np.unique(np.column_stack([item[at], around]), axis=0, return_index=True)
+        one = one[np.argsort(hashes[one], kind="stable")]
+        self.hashes, self.at, self.item = hashes[one], at[one], item[at[one]]
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and item of every run of shared words that holds a window."""
+        """Start and end of every run of shared words that holds a window, and the items hit."""
         _, hashes, at = _winnow(words, self.size)
         low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
-        n = high - low
-        here = np.repeat(at, n)
-        there = self.at[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        start, end = here.copy(), here + self.k
-        shift = there - here
+        at, low, high = (x[high > low] for x in (at, low, high))
+        _, one, each = np.unique(_surroundings(words, at, self.size, self.k), return_index=True, return_inverse=True)
+        before, after, items = np.full(len(one), -1), np.zeros(len(one), np.int64), [np.zeros(0, np.int64)]
         padded = np.append(words, [0, 0])  # also for places just outside
-        same = lambda i: (i >= 0) & (i < len(words)) & (padded[i] > 0) & (padded[i] == self.words[np.clip(i + shift, 0, len(self.words) - 1)])
-        left, right = np.ones(len(here), bool), np.ones(len(here), bool)
-        for _ in range(self.size - self.k):
-            left &= same(start - 1)
-            start -= left
-            right &= same(end)
-            end += right
-        long = end - start >= self.size
-        return start[long], end[long], self.item[there[long]]
-
-
-def _match(items: list[tuple[str | None, list[bytes]]], window: int):
-    """A function that finds the given items in batches of documents."""
-    items = sorted(((i, w) for i, w in items if w), key=lambda x: (x[0] is None, x[0] or ""))
-    names = list(dict.fromkeys(i for i, _ in items))
-    number = {name: i for i, name in enumerate(names)}
+        pairs = np.cumsum(high[one] - low[one])
+        for start, end in _slices(pairs, PAIRS):
+            n = (high - low)[one[start:end]]
+            place = np.repeat(np.arange(start, end), n)
+            here = at[one[place]]
+            entry = np.repeat(low[one[start:end]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shift = self.at[entry] - here
+            same = lambda i: (i >= 0) & (i < len(words)) & (padded[i] > 0) & (padded[i] == self.words[np.clip(i + shift, 0, len(self.words) - 1)])
+            left, right = np.zeros(len(here), np.int64), np.zeros(len(here), np.int64)
+            for step in range(self.size - self.k):
+                left += (left == step) & same(here - left - 1)
+                right += (right == step) & same(here + self.k + right)
+            long = left + self.k + right >= self.size
+            np.maximum.at(before, place[long], left[long])
+            np.maximum.at(after, place[long], right[long])
+            items.append(np.unique(self.item[entry[long]]))
+        hit = before[each] >= 0
+        at, each = at[hit], each[hit]
+        return at - before[each], at + self.k + after[each], np.unique(np.concatenate(items))
+
+
+def _slices(sums: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cuts rows with the running ``sums`` into ranges that add up to ``most``, or hold one row."""
+    start = 0
+    while start < len(sums):
+        done = sums[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sums, done + most, "right")))
+        yield start, end
+        start = end
+
+
+def _match(shared: Broadcast, window: int):
+    """A function that finds the broadcast items, pairs of their id and words, in batches of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = sorted(((i, w) for i, w in shared.value if w), key=lambda x: (x[0] is None, x[0] or ""))
+        names = list(dict.fromkeys(i for i, _ in items))
+        number = {name: i for i, name in enumerate(names)}
         vocabulary: dict[bytes, int] = {}
         for _, words in items:
             for word in words:
@@ -126,7 +166,7 @@ def _match(items: list[tuple[str | None, list[bytes]]], window: int):
                 spans.append([{"start": int(a), "end": int(b)} for a, b in zip(turns[::2], turns[1::2])])
                 found.append([names[i] for i in sorted(which) if names[i] is not None])
             yield pa.record_batch(
-                [batch.column(0).cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(spans, kind), pa.array(found, pa.list_(pa.string()))],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, kind), pa.array(found, pa.list_(pa.string()))],
                 ["doc_id", "n_words", "spans", "item_ids"],
             )
 
@@ -134,26 +174,31 @@ def _match(items: list[tuple[str | None, list[bytes]]], window: int):
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES, short_items: bool = True) -> DataFrame:
-    """Where ``documents`` (``doc_id``, ``text``) repeat ``window`` words of a ``benchmark`` item.
+    """Where ``documents`` (``doc_id`` of any type, ``text``) repeat ``window`` words of a ``benchmark`` item.
 
     An item (``item_id``, ``text``) shorter than that must occur whole, or is left out without
-    ``short_items``; one without words never occurs. Returns one row per document: ``doc_id``, ``n_words``, ``spans`` (hit words
-    from ``start`` up to ``end``, merged and in order) and ``item_ids`` (sorted as text, each
-    once; items without an id are found but not named). Null texts have no words.
-
-    Documents are never shuffled. The benchmark is broadcast in blocks of a bounded size, and
-    a benchmark of several blocks takes as many passes, whose rows are merged by document;
-    there, rows that repeat a ``doc_id`` with as many words are one document.
+    ``short_items``; one without words never occurs. Returns one row per row of ``documents``:
+    ``doc_id``, ``n_words``, ``spans`` (hit words from ``start`` up to ``end``, merged and in order)
+    and ``item_ids`` (sorted as text, each once; items without an id are found but not named). Null
+    texts have no words. Time and memory grow with a text's length, also where its words repeat.
+
+    Documents are never shuffled. The benchmark is broadcast in blocks of a bounded size. One of
+    several blocks takes as many passes, whose findings are put together by the rows' places in
+    their files.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
-    rows, parts = documents.select("doc_id", "text"), []
+    rows = documents.select("doc_id", "text")
+    if blocks > 1:
+        rows = with_place(stored(rows)).select(F.struct("doc_id", "place").alias("doc_id"), "text")
+    schema, parts = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {SPANS}", []
     for block in range(blocks):
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        worded = [(r.item_id, words_of(r.text)) for r in mine]
-        parts.append(rows.mapInArrow(_match([x for x in worded if short_items or len(x[1]) >= window], window), SPANS))
-    return parts[0] if blocks == 1 else _merged(parts)
+        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toLocalIterator()
+        worded = [(r.item_id, words) for r in mine if len(words := words_of(r.text)) >= (1 if short_items else window)]
+        # Broadcasts are kept outside this process, which holds one block at a time.
+        parts.append(rows.mapInArrow(_match(documents.sparkSession.sparkContext.broadcast(worded), window), schema))
+    return parts[0] if blocks == 1 else _merged(parts).withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def _merged(parts: list[DataFrame]) -> DataFrame:

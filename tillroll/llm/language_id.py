@@ -8,13 +8,13 @@ that is more than texts of the language need.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ DOCUMENTS_PER_LANGUAGE = 1000
 STEADY_LETTERS = 400
 # Words held per Python process; the dictionary starts anew when it is full.
 CACHED_WORDS = 300_000
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 
 
@@ -155,25 +155,24 @@ class _Scorer:
 
 
 def learn(documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> Models:
-    """Models of every ``lang`` in ``documents`` (``doc_id``, ``text``, ``lang``).
+    """Models of every ``lang`` in ``documents`` (``text``, ``lang``).
 
-    Reads whole texts of at most ``documents_per_language`` documents a language, those of the
-    least hashed ids. Half of them give the counts. The other half calibrate: how sure a lead
-    in bits makes, and how many bits a text may need before it is rejected. Rows without text
-    or language teach nothing; without any other rows, the models know no language.
+    Reads at most ``documents_per_language`` different texts a language, whole, those of the least
+    hashes; copies of a text teach no more than one. Half of them give the counts. The other half
+    calibrate: how sure a lead in bits makes, and how many bits a text may need before it is
+    rejected. Rows without text or language teach nothing; without any other rows, the models know
+    no language.
     """
-    ids = documents.where("lang is not null and text is not null").select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(2**31)).alias("place"))
-    sizes = ids.groupBy("lang").agg(F.count("*").alias("size"))
-    # The least hashes of a language lie below this mark, so few rows are ranked however many there are.
+    texts = documents.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    texts = texts.withColumn("place", F.pmod("hash", F.lit(2**31)))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("hash").alias("size"))
+    # The least hashes of a language lie below this mark, so few texts are moved however many there are.
     near = F.col("place").cast("double") * F.col("size") < 4.0 * 2**31 * documents_per_language
-    order = Window.partitionBy("lang").orderBy("place", "doc_id")
-    chosen = (
-        ids.join(F.broadcast(sizes), "lang").where(near).select("doc_id", "lang", F.row_number().over(order).alias("rank"))
-        .where(F.col("rank") <= documents_per_language)
-    )
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    different = texts.join(F.broadcast(sizes), "lang").where(near).groupBy("lang", "place", "hash").agg(F.first("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy("place", "hash")
+    ranked = different.withColumns({"rank": F.row_number().over(order), "n": F.count("*").over(Window.partitionBy("lang"))})
     counting = (F.col("rank") % 2 == 1) | (F.col("n") == 1)
-    sample = sample.join(F.broadcast(chosen.groupBy("lang").agg(F.count("*").alias("n"))), "lang").select("lang", "text", counting.alias("counting"))
+    sample = ranked.where(F.col("rank") <= documents_per_language).select("lang", "text", counting.alias("counting"))
     words: dict[str, defaultdict] = {}
     kept = []
     for lang, text, is_counting in sample.toLocalIterator():
@@ -212,7 +211,7 @@ def _calibrated(models: Models, texts: list[tuple[str, str]]) -> Models:
 
 
 def identify(documents: DataFrame, models: Models) -> DataFrame:
-    """The language of every whole text of ``documents`` (``doc_id``, ``text``).
+    """The language of every whole text of ``documents`` (``doc_id`` of any type, ``text``).
 
     Returns ``doc_id``, ``language`` (``und`` for a text without letters), ``score`` (how
     likely it is among the known languages, 0 for ``und``), ``bits`` (a letter) and
@@ -223,6 +222,7 @@ def identify(documents: DataFrame, models: Models) -> DataFrame:
         letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
         return documents.select("doc_id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits"), letters.alias("accepted"))
     shared = documents.sparkSession.sparkContext.broadcast(models)
+    kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value)
@@ -234,9 +234,9 @@ def identify(documents: DataFrame, models: Models) -> DataFrame:
                 best, score, accepted = shared.value.judge(bits, letters)
                 some = letters > 0
                 yield pa.record_batch(
-                    [part.column(0).cast(pa.int64()), pa.array(np.where(some, names[best], UNDETERMINED), pa.string()),
+                    [part.column(0), pa.array(np.where(some, names[best], UNDETERMINED), pa.string()),
                      pa.array(np.where(some, score, 0.0)), pa.array(bits.min(axis=1)), pa.array(accepted & some)],
                     ["doc_id", "language", "score", "bits", "accepted"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, language string, score double, bits double, accepted boolean")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, language string, score double, bits double, accepted boolean")

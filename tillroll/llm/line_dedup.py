@@ -33,9 +33,8 @@ def line_key(line: bytes) -> bytes:
     return line.strip().lower()
 
 
-def _with_identity(documents: DataFrame) -> DataFrame:
-    """Rows are told apart by id and text, as ids may repeat; a null id is the least."""
-    return documents.withColumns({"_doc": F.coalesce("doc_id", F.lit(-(2**63))), "_hash": F.xxhash64("text")})
+# Rows are told apart by id and text, as ids may repeat; a null id is the least.
+IDENTITY = {"doc": lambda: F.coalesce("doc_id", F.lit(-(2**63))), "text_hash": lambda: F.xxhash64("text")}
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +121,7 @@ def keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool
     Returns ``doc`` (the id, the least long for null), ``text_hash``, ``n_dropped`` and
     ``keep``: a zlib-compressed bitmap, highest bit first, 1 for lines that stay.
     """
-    lines = _with_identity(documents).select("_doc", "_hash", "text").mapInArrow(_hash_lines, LINE)
+    lines = documents.select(*(of().alias(name) for name, of in IDENTITY.items()), "text").mapInArrow(_hash_lines, LINE)
     lines = stage(lines, "lines")
     spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = lines.repartitionByRange(spread, *ORDER).sortWithinPartitions(*ORDER)
@@ -156,13 +155,15 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, keep_firs
     """``documents`` without the lines that :func:`keep_bitmaps` drops, and ``n_dropped``.
 
     The lines that stay are joined by line feeds; a document that loses all of its lines stays
-    with an empty text. A null text stays null. Other columns are passed through.
+    with an empty text. A null text stays null. Other columns are passed through, whatever their
+    names, but for one named ``n_dropped``.
     """
-    maps = stage(keep_bitmaps(documents, min_documents, keep_first), "keep-bitmaps").withColumnsRenamed(
-        {"doc": "_doc", "text_hash": "_hash", "keep": "_keep", "n_dropped": "_dropped"}
-    )
-    joined = _with_identity(documents).join(maps, ["_doc", "_hash"], "left")
+    maps = stage(keep_bitmaps(documents, min_documents, keep_first), "keep-bitmaps")
+    others = [c for c in documents.columns if c not in ("text", "n_dropped")]
+    # Packed, so that their names can't clash with those of the bitmaps.
+    packed = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("row")
+    joined = documents.select(packed, "text", *(of().alias(name) for name, of in IDENTITY.items())).join(maps, list(IDENTITY), "left")
     return joined.select(
-        *(_kept_text("text", "_keep").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "n_dropped"),
-        F.coalesce("_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+        *(_kept_text("text", "keep").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns if c != "n_dropped"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -45,14 +45,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    """``doc_id``, of any type, and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint long")
 
 
 def _forest(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -42,9 +42,14 @@ def mark_revisits(captures: DataFrame, min_bytes: int = 1000) -> DataFrame:
 
     Payloads are compared by digest over ids only, so a page captured a billion times moves
     a billion short rows, which adaptive execution splits; payloads themselves are shuffled
-    only when there are too many revisits to broadcast.
+    only when there are too many revisits to broadcast. Other columns are passed through, whatever
+    their names, but for one named ``refers_to``.
     """
-    captures = captures.withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumn("digest", F.sha1("payload"))
+    columns = [c for c in captures.columns if c != "refers_to"]
+    # Packed, so that their names can't clash with those of the digests.
+    packed = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in columns if c not in ("capture_id", "payload"))).alias("row")
+    captures = captures.select("capture_id", F.coalesce("payload", F.lit(b"")).alias("payload"), packed)
+    captures = captures.withColumn("digest", F.sha1("payload"))
     large = captures.where(F.octet_length("payload") >= min_bytes).select("capture_id", "digest")
     holders = stage(
         large.groupBy("digest").agg(F.max("capture_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"),
@@ -53,7 +58,8 @@ def mark_revisits(captures: DataFrame, min_bytes: int = 1000) -> DataFrame:
     revisits = stage(
         large.join(holders, "digest").where("capture_id <> refers_to").distinct(), "revisits"
     )
-    return captures.join(revisits, ["capture_id", "digest"], "left").drop("digest")
+    marked = captures.join(revisits, ["capture_id", "digest"], "left")
+    return marked.select(*(F.col(c if c in ("capture_id", "payload") else f"row.`{c}`") for c in columns), "refers_to")
 
 
 def _header_value(text: str) -> str:
