@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, one stored stage after another."""
+"""From raw documents to packed training sequences, one stored stage after another.
+
+Every stage takes documents as Spark reads them from Parquet files (others are stored first) and
+decides about each row by its place in them, so ids may be missing or repeated. Null texts count
+as empty, further columns are passed on whatever their names, and an empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -8,45 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontaminate, language_id, line_dedup, packing, simhash
-from tillroll.session import stage
-
-
-# Each row's own key, from the first stage on: ids may be missing or repeated.
-ROW = "_row"
-
-
-def _by_row(docs: DataFrame) -> DataFrame:
-    """The texts under their rows' keys, for operators that know documents by ``doc_id``."""
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
+from tillroll.llm.stored_rows import stored, with_place, without_places
+from tillroll.session import stage_in_turn
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fit none of the languages of the corpus, or have no letters.
-
-    Gives each row its key. The rows are stored with it, as it could differ if computed again.
-    """
-    docs = stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
-    found = language_id.identify(_by_row(docs), language_id.learn(docs))
-    rejected = stage(found.where("not accepted").select(F.col("doc_id").alias(ROW)), "rejected")
-    return docs.join(rejected, ROW, "left_anti").select(docs.columns)
+    """Drops documents that fit none of the languages of the corpus, or have no letters."""
+    docs = stored(docs)
+    found = language_id.identify(with_place(docs).select(F.col("place").alias("doc_id"), "text"), language_id.learn(docs))
+    return without_places(docs, found.where("not accepted").select(F.col("doc_id").alias("place")))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps only the first of every line that ten or more documents share."""
     kept = line_dedup.drop_repeated_lines(docs, min_documents=10, keep_first=True)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group: the first row with the smallest id.
+    """Keeps one document of each near-duplicate group: the one with the smallest id.
 
-    A row without an id stays only if no row of its group has one.
+    A row without an id stays only if no row of its group has one. Of rows with the same id, one stays.
     """
-    groups = simhash.near_duplicates(_by_row(docs), shingle_words=3, distance=3).withColumnRenamed("doc_id", ROW)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    kept = stage(first.select(f"first.{ROW}"), "first-of-groups")
-    return docs.join(kept, ROW, "left_semi").select(docs.columns)
+    docs = stored(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "place")
+    groups = simhash.near_duplicates(with_place(docs).select(rank.alias("doc_id"), "text"), shingle_words=3, distance=3)
+    return without_places(docs, groups.where("doc_id <> component_id").select("doc_id.place"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +46,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Shorter items, such as "yes" or "42", stand in many documents that never saw the benchmark.
     """
-    hits = decontaminate.benchmark_hits(_by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10, short_items=False)
-    leaks = stage(hits.where(F.size("spans") > 0).select(F.col("doc_id").alias(ROW)), "leaks")
-    return docs.join(leaks, ROW, "left_anti").select(docs.columns)
+    docs = stored(docs)
+    rows = with_place(docs).select(F.col("place").alias("doc_id"), "text")
+    hits = decontaminate.benchmark_hits(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10, short_items=False)
+    return without_places(docs, hits.where(F.size("spans") > 0).select(F.col("doc_id").alias("place")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents under ``sf_dir``; each is stored and read by the next."""
+    """Applies all stages to the documents under ``sf_dir``; returns the last one's stored table."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    steps = [(name.replace(" ", "-"), lambda rows, of=function: of(spark, rows, sf_dir)) for name, function in STAGES]
+    return stage_in_turn(docs, steps)

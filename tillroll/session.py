@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 import uuid
 
@@ -58,11 +58,31 @@ def staged_for_job(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        jvm = spark.sparkContext._jvm
-        for path in _staged[before:]:
-            folder = jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-        del _staged[before:]
+        _remove_staged(spark, _staged[before:])
+
+
+def _remove_staged(spark: SparkSession, paths: list[str]) -> None:
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _staged.remove(path)
+
+
+def stage_in_turn(df: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Applies named steps to ``df``, each stored and read by the next one.
+
+    Once a step's table is stored, all that it was made from is removed, but for what was there
+    before: only the last table stays.
+    """
+    spark, last = df.sparkSession, []
+    for name, step in steps:
+        path = scratch_path(spark, name)
+        with staged_for_job(spark):
+            step(df).write.mode("errorifexists").parquet(path)
+        _staged.append(path)
+        _remove_staged(spark, last)
+        df, last = spark.read.parquet(path), [path]
+    return df
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
