@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.enrich import DuplicateProductIdError, ProductCatalog
 from tillroll.operators.validation import GateError
 from tillroll.plans import jobs as J
+from tillroll.sources.publications import read_published
 from tillroll.sources.tables import MissingTablesError, check_required_tables, conform_extract, union_sources
 
 from fixtures import GOLDEN_ATTEMPTS, PRODUCTS, attempt, catalog, extracts, write_inputs
@@ -62,15 +63,15 @@ def test_publish_writes_everything_and_reads_back(spark, scratch_dir):
     out = f"{scratch_dir}/out"
     fact = J.publish_clean_retail(spark, inputs, out)
     assert fact.count() == 6
-    back = spark.read.parquet(f"{out}/clean_data")
+    back = read_published(spark, out, "clean_data")
     assert back.select("transaction_month").distinct().count() == 3
-    total = spark.read.parquet(f"{out}/kpi_total_revenue").first()
+    total = read_published(spark, out, "kpi_total_revenue").first()
     assert total["value"] == 133400.0
-    months = spark.read.parquet(f"{out}/kpi_monthly_trend").collect()
+    months = read_published(spark, out, "kpi_monthly_trend").collect()
     assert [r["transaction_month"] for r in months] == ["2024-01", "2024-02", "NaT"]
-    assert spark.read.parquet(f"{out}/profiles/raw_quality_report").count() == 1
+    assert read_published(spark, out, "profiles/raw_quality_report").count() == 1
     again = J.publish_clean_retail(spark, inputs, out)
-    assert again.count() == 6 and spark.read.parquet(f"{out}/kpi_revenue_by_city").count() == 3
+    assert again.count() == 6 and read_published(spark, out, "kpi_revenue_by_city").count() == 3
 
 
 def test_failed_gate_writes_nothing(spark, scratch_dir):

@@ -13,13 +13,14 @@ count in the totals), and ties in revenue are broken by the key, ascending.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.numbers import MONEY, currency_text, exact_cents
+from tillroll.session import stage
 
 # Single-key breakdowns, in report order.
 GROUPING_DIMENSIONS = ("category", "city", "transaction_month", "payment_method", "purchase_location")
@@ -53,7 +54,10 @@ def _grouped(fact: DataFrame, keys: Sequence[str], quantity: bool, ids_unique: b
 
 def kpi_total_revenue(fact: DataFrame) -> DataFrame:
     """One row: 'Total Revenue', the exact total and its currency text."""
-    total = fact.agg(money_sum().alias("total"))
+    return _total_row(fact.agg(money_sum().alias("total")))
+
+
+def _total_row(total: DataFrame) -> DataFrame:
     return total.select(
         F.lit("Total Revenue").alias("metric"),
         F.col("total").cast("double").alias("value"),
@@ -98,13 +102,17 @@ def kpi_top_products(fact: DataFrame, k: int = 5) -> DataFrame:
         .agg(
             money_sum().alias("revenue"),
             F.sum("quantity").cast("long").alias("quantity"),
-            F.sum(discount).alias("_discount_sum"),
-            F.count(discount).alias("_discount_n"),
+            F.sum(discount).alias("discount"),
+            F.count(discount).alias("discounts"),
         )
     )
-    mean = F.try_divide(F.col("_discount_sum"), F.col("_discount_n").cast(T.DecimalType(20, 0)))
+    return _top_products(out, k)
+
+
+def _top_products(sums: DataFrame, k: int) -> DataFrame:
+    mean = F.try_divide(F.col("discount"), F.col("discounts").cast(T.DecimalType(20, 0)))
     return (
-        out.select(
+        sums.select(
             "product_name",
             F.col("revenue").cast("double").alias("revenue"),
             "quantity",
@@ -132,7 +140,10 @@ def kpi_avg_order_value(fact: DataFrame, ids_unique: bool = True) -> DataFrame:
 
     The division is exact decimal arithmetic; the value is null when there are no ids.
     """
-    totals = fact.agg(money_sum().alias("total"), transactions_count(ids_unique).alias("n"))
+    return _average_row(fact.agg(money_sum().alias("total"), transactions_count(ids_unique).alias("n")))
+
+
+def _average_row(totals: DataFrame) -> DataFrame:
     value = F.bround(
         F.try_divide(F.col("total").cast(T.DecimalType(30, 2)), F.col("n").cast(T.DecimalType(20, 0))), 2
     )
@@ -212,15 +223,52 @@ def kpi_revenue_by_source(fact: DataFrame, ids_unique: bool = True) -> DataFrame
     return out.orderBy(F.desc("revenue"), F.asc("source"))
 
 
+# Everything that the published KPI tables break revenue down by; null stands for no breakdown.
+PUBLISHED_DIMENSIONS = ("category", "city", "transaction_month", "product_name", "payment_method", "purchase_location")
+
+
+def kpi_sums(fact: DataFrame) -> DataFrame:
+    """Exact sums per ``dimension`` and ``value``, and over all rows under a null dimension.
+
+    One scan and one shuffle answer all published KPIs. Every row counts once for each of its
+    values; they are summed up before the shuffle, so it carries a row per value and task.
+    """
+    pairs = [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in PUBLISHED_DIMENSIONS]
+    everything = F.struct(F.lit(None).cast("string").alias("dimension"), F.lit("all").alias("value"))
+    discount = F.col("discount").cast(T.DecimalType(20, 10))
+    rows = fact.select(exact_cents(F.col("revenue")).alias("cents"), "quantity", "transaction_id", discount.alias("discount"),
+                       F.inline(F.array(everything, *pairs)))
+    return rows.where("value is not null").groupBy("dimension", "value").agg(
+        F.coalesce(F.sum("cents"), F.lit(0).cast(MONEY)).cast(MONEY).alias("revenue"),
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.count("transaction_id").alias("transaction_id"),
+        F.sum("discount").alias("discount"),
+        F.count("discount").alias("discounts"),
+    )
+
+
 # The eight published KPI tables, by their published names.
 def all_kpis(fact: DataFrame) -> dict[str, DataFrame]:
+    """All of them from one stored aggregate of ``fact``, which is read once."""
+    sums = stage(kpi_sums(fact), "kpi-sums")
+
+    def by(dimension: str, quantity: bool, order: Callable[[str], list[Column]] = lambda key: [F.desc("revenue"), F.asc(key)]) -> DataFrame:
+        units = ["quantity"] * quantity
+        return sums.where(F.col("dimension") == dimension).select(
+            F.col("value").alias(dimension), F.col("revenue").cast("double").alias("revenue"), *units, F.col("transaction_id").alias("transactions"),
+        ).orderBy(*order(dimension))
+
+    # Without any row of the fact there is no sum over all of them, but still a total of 0.
+    total = sums.where("dimension is null").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("total"), F.coalesce(F.sum("transaction_id"), F.lit(0)).alias("n"))
     return {
-        "kpi_total_revenue": kpi_total_revenue(fact),
-        "kpi_revenue_by_category": kpi_revenue_by_category(fact),
-        "kpi_revenue_by_city": kpi_revenue_by_city(fact),
-        "kpi_monthly_trend": kpi_monthly_trend(fact),
-        "kpi_top_five_products": kpi_top_products(fact, 5),
-        "kpi_by_payment_method": kpi_by_payment_method(fact),
-        "kpi_online_vs_offline": kpi_online_vs_offline(fact),
-        "kpi_avg_order_value": kpi_avg_order_value(fact),
+        "kpi_total_revenue": _total_row(total),
+        "kpi_revenue_by_category": by("category", True),
+        "kpi_revenue_by_city": by("city", True),
+        "kpi_monthly_trend": by("transaction_month", False, lambda key: [F.asc(key)]),
+        "kpi_top_five_products": _top_products(
+            sums.where("dimension = 'product_name'").select(F.col("value").alias("product_name"), "revenue", "quantity", "discount", "discounts"), 5),
+        "kpi_by_payment_method": by("payment_method", False),
+        "kpi_online_vs_offline": by("purchase_location", False),
+        "kpi_avg_order_value": _average_row(total),
     }

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import with_normalized_date
 from tillroll.functions.text import case_blind_equals, normalize_text
 from tillroll.operators.cleaning import FAILED_STATUS, category_expr
-from tillroll.schema import EXTRACTS, RAW_UNION
+from tillroll.schema import EXTRACTS, PERSONAL_COLUMNS, RAW_UNION
 
 VALUE_COUNT_COLUMNS = ("category", "city", "payment_method", "payment_status")
 LABEL_COLUMNS = ("category", "product_name")
@@ -121,18 +121,26 @@ def approx_profile_uniques(tables: Mapping[str, DataFrame], lg_k: int = 14) -> D
 def count_duplicate_rows(tables: Mapping[str, DataFrame], ignore: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
     """Per table: rows that repeat an earlier row in every column except ``ignore``.
 
-    Counts only the extra copies. Groups of equal rows are collapsed before the shuffle
-    (partial aggregation), so a heavily repeated row costs one row per map task.
+    Counts only the extra copies. Rows are first compared by a hash, which is all that is
+    shuffled of most of them; a heavily repeated row costs one hash per map task. Whole rows are
+    compared only where a hash repeats, so rows that merely share one are told apart.
     """
     frames = []
     for name, df in tables.items():
         content = [c for c in df.columns if c not in set(ignore)]
-        groups = df.groupBy(*content).agg(F.count(F.lit(1)).alias("_n"))
-        frames.append(groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+        hashed = df.select(F.struct(*(F.col(f"`{c}`") for c in content)).alias("row"), row_hash(content).alias("hash"))
+        repeated = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+        groups = hashed.join(repeated, "hash", "left_semi").groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+        frames.append(groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
                       .select(F.lit(name).alias("table_name"), "duplicate_rows"))
     return _union_all(frames)
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of the given columns; nulls in different columns change it."""
+    return F.xxhash64(*(x for c in columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())))
+
+
 def _per_id_counts(raw: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Rows per transaction id, per source: one aggregation, pre-aggregated before its shuffle."""
     return raw.groupBy("transaction_id").agg(
@@ -279,7 +287,29 @@ def check_hash_lengths(df: DataFrame, columns: Sequence[str] = ("email", "phone"
     ])))
 
 
-def preview_rows(fact: DataFrame, n: int = 5, hidden: Sequence[str] = ("customer_name", "email", "phone")) -> DataFrame:
+def preview_raw_tables(tables: Mapping[str, DataFrame], order: Mapping[str, str], rows: int = 5) -> DataFrame:
+    """The first ``rows`` of each table as stored, in the given column's order, without personal columns.
+
+    A column that a table lacks is null in its rows.
+    """
+    frames = []
+    for name, df in tables.items():
+        first = df.drop(*PERSONAL_COLUMNS).orderBy(order[name]).limit(rows)
+        position = F.row_number().over(Window.orderBy(order[name]))  # over these few rows only
+        frames.append(first.select(F.lit(name).alias("table_name"), position.alias("position"), *first.columns))
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    return stacked
+
+
+def category_counts(cleaned: DataFrame) -> DataFrame:
+    """Rows of each standard category, most frequent first; rows without one are left out."""
+    counts = cleaned.where("category is not null").groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.orderBy(F.desc("rows"), "category")
+
+
+def preview_rows(fact: DataFrame, n: int = 5, hidden: Sequence[str] = PERSONAL_COLUMNS) -> DataFrame:
     """The first ``n`` rows by source then transaction id (null last), personal columns removed."""
     top = fact.orderBy(F.asc("source"), F.asc_nulls_last("transaction_id")).limit(n)
     return top.drop(*[c for c in hidden if c in fact.columns])

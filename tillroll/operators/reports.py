@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_date
+from tillroll.functions.text import case_blind_equals
+from tillroll.operators.cleaning import FAILED_STATUS
 from tillroll.operators.kpis import money_sum
 
 # What the two versions of a transaction that both extracts hold are compared on.
@@ -106,18 +108,41 @@ def extract_conflicts_report(first: DataFrame, second: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def ungated_defects() -> dict[str, Column]:
+    """Conditions on rows of the fact that no gate checks, by name."""
+    return {
+        "discount_missing": F.col("discount").isNull(),
+        "discount_out_of_range": ~F.col("discount").between(0, 1),
+        "date_missing": F.col("transaction_date").isNull(),
+        "date_after_load": F.col("transaction_date") > utc_date("loaded_at"),
+    }
+
+
+def gated_defects() -> dict[str, Column]:
+    """Conditions on single rows of the fact for which the gates stop a job, by name."""
+    return {
+        "failed_payment": case_blind_equals("payment_status", FAILED_STATUS),
+        "missing_price": F.col("price").isNull(),
+        "missing_category": F.col("category").isNull(),
+        "missing_product_name": F.col("product_name").isNull(),
+        "unmatched_product": F.col("std_category").isNull() | F.col("std_price").isNull(),
+    }
+
+
+def with_reasons(fact: DataFrame) -> DataFrame:
+    """Adds ``reasons``: the names of a row's defects in alphabetical order, none for a good row."""
+    defects = gated_defects() | ungated_defects()
+    found = F.array(*(F.when(defects[name], F.lit(name)) for name in sorted(defects)))
+    return fact.withColumn("reasons", F.array_compact(found))
+
+
 def ungated_defects_report(fact: DataFrame) -> DataFrame:
     """Clean rows with date or discount defects that no gate stops, and their revenue.
 
     A sale dated after its row was loaded usually has day and month swapped; a discount outside
     0 to 1 is usually a percentage. A row with several defects counts under each.
     """
-    defects = {
-        "discount_missing": F.col("discount").isNull(),
-        "discount_out_of_range": ~F.col("discount").between(0, 1),
-        "date_missing": F.col("transaction_date").isNull(),
-        "date_after_load": F.col("transaction_date") > utc_date("loaded_at"),
-    }
+    defects = ungated_defects()
     sums = fact.agg(*[F.struct(
         F.lit(name).alias("defect"),
         F.count_if(found).alias("rows"),

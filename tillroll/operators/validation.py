@@ -142,17 +142,19 @@ def _enrichment_by_source(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _first_unmatched_ids(enriched: DataFrame) -> list[int]:
+def _unmatched_products(enriched: DataFrame) -> tuple[list[int], int]:
+    """The smallest product ids without a match, and how many there are."""
     unmatched = F.col("std_category").isNull() | F.col("std_price").isNull()
     ids = enriched.where(unmatched & F.col("product_id").isNotNull()).select("product_id").distinct()
-    return [r[0] for r in ids.orderBy("product_id").limit(NAMED_PRODUCT_IDS).collect()]
+    first = [r[0] for r in ids.orderBy("product_id").limit(NAMED_PRODUCT_IDS).collect()]
+    return first, len(first) if len(first) < NAMED_PRODUCT_IDS else ids.count()
 
 
 def gate_rows(cleaned: DataFrame, enriched: DataFrame) -> tuple[Row, Row, Row]:
     """The cleaning, merge and enrichment report rows, from two small aggregation jobs.
 
     Product ids are fetched only if some have no match, and no more than
-    ``NAMED_PRODUCT_IDS`` of them.
+    ``NAMED_PRODUCT_IDS`` of them; ``unmatched_products`` counts them all.
     """
     cleaning = cleaning_report_by_id(cleaned).first()
     groups = _enrichment_by_source(enriched).collect()
@@ -166,10 +168,12 @@ def gate_rows(cleaned: DataFrame, enriched: DataFrame) -> tuple[Row, Row, Row]:
                        if g["source"] is not None},
     )
     unmatched = sum(g["unmatched"] for g in groups)
+    ids, products = _unmatched_products(enriched) if unmatched else ([], 0)
     enrichment = Row(
         rows=actual,
         unmatched_rows=unmatched,
-        unmatched_product_ids=_first_unmatched_ids(enriched) if unmatched else [],
+        unmatched_product_ids=ids,
+        unmatched_products=products,
         std_category_null_rows=sum(g["std_category_null"] for g in groups),
         std_price_null_rows=sum(g["std_price_null"] for g in groups),
     )
@@ -209,7 +213,9 @@ def _zero(name: str) -> Callable[[Row], bool]:
 
 
 def _unmatched_ids(r: Row) -> Mapping[str, object]:
-    return {"unmatched_product_ids": list(r["unmatched_product_ids"])}
+    ids = list(r["unmatched_product_ids"])
+    more = r["unmatched_products"] - len(ids) if "unmatched_products" in r else 0
+    return {"unmatched_product_ids": ids} | ({"further_unmatched_product_ids": more} if more else {})
 
 
 def enforce_cleaning(report: DataFrame) -> Row:

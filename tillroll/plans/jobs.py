@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import kpis as K
 from tillroll.operators import profiling as P
@@ -25,6 +26,7 @@ from tillroll.operators.cleaning import (
     standardize_categories,
 )
 from tillroll.operators.enrich import ProductCatalog, as_catalog, clean_lookup, lookup
+from tillroll.operators.reports import with_reasons
 from tillroll.operators.validation import enforce_all
 from tillroll.schema import CLEAN_COLUMNS, EXTRACTS, FACT_COLUMNS, RAW_UNION
 from tillroll.session import stage, staged_for_job
@@ -36,7 +38,12 @@ from tillroll.sources.tables import (
     read_tables,
     union_sources,
 )
-from tillroll.sources.writers import export_tables, write_reports
+from tillroll.sources.publications import publish, read_published, table_folder
+from tillroll.sources.writers import FACT_TABLE, export_tables, write_reports, write_table
+
+
+# Where rows with defects are published, with their reasons.
+QUARANTINE_TABLE = "quarantine"
 
 
 def _keep(df: DataFrame, leading: Sequence[str]) -> DataFrame:
@@ -158,8 +165,9 @@ def publish_clean_retail(spark: SparkSession, input_dir: str, output_dir: str) -
 
     Checks the input tables, profiles the raw inputs, builds the gated fact and computes
     the eight KPIs. Only when the catalog check and all three gates have passed does it
-    write anything: the profiles, ``clean_data`` partitioned by month and the KPI tables,
-    each replacing earlier output of the same name.
+    write anything: the profiles, ``clean_data`` partitioned by month and the KPI tables.
+    They become visible together, in place of those published before;
+    :func:`tillroll.sources.publications.read_published` reads them.
     """
     check_required_tables(spark, input_dir)
     tables, raw, catalog = read_inputs(spark, input_dir)
@@ -168,9 +176,42 @@ def publish_clean_retail(spark: SparkSession, input_dir: str, output_dir: str) -
         built = build_clean_data(raw, cat)
         reports = profile_reports(tables, raw)
         kpis = K.all_kpis(built.fact)
-        write_reports(reports, f"{output_dir}/profiles")
-        export_tables(built.fact, kpis, output_dir)
-    return spark.read.schema(built.fact.schema).parquet(f"{output_dir}/clean_data").select(*built.fact.columns)
+
+        def write(folder: str) -> list[str]:
+            write_reports(reports, f"{folder}/profiles")
+            export_tables(built.fact, kpis, folder)
+            return [FACT_TABLE, *kpis, *(f"profiles/{name}" for name in reports)]
+
+        number = publish(spark, output_dir, write)
+    return read_fact(spark, table_folder(spark, output_dir, FACT_TABLE, number), built.fact.schema)
+
+
+def publish_with_quarantine(raw: DataFrame, catalog: ProductCatalog | DataFrame, output_dir: str) -> DataFrame:
+    """Publishes the fact and its KPIs without defective rows, which go to the table ``quarantine``.
+
+    No defect of a row stops the job; a catalog that repeats a product id does. All tables become
+    visible together, in place of those published before. Returns the quarantine: ``source``,
+    ``row_no``, ``transaction_id``, ``reasons`` (names of the row's defects, in order) and ``revenue``.
+    """
+    spark = raw.sparkSession
+    with staged_for_job(spark):
+        rows = stage(with_reasons(fact_rows(filter_valid_quantities(dedup_transactions(raw)), as_catalog(catalog))), "judged-rows")
+        good = rows.where(F.size("reasons") == 0).drop("reasons")
+        kpis = K.all_kpis(good)
+        set_aside = rows.where(F.size("reasons") > 0).select("source", "row_no", "transaction_id", "reasons", "revenue")
+
+        def write(folder: str) -> list[str]:
+            export_tables(good, kpis, folder)
+            write_table(set_aside, f"{folder}/{QUARANTINE_TABLE}")
+            return [FACT_TABLE, *kpis, QUARANTINE_TABLE]
+
+        number = publish(spark, output_dir, write)
+    return read_published(spark, output_dir, QUARANTINE_TABLE, number)
+
+
+def read_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A fact written by month, with the columns and types that it had before."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 __all__ = [

@@ -24,7 +24,8 @@ from tillroll.schema import EXTRACTS, RAW_UNION
 from tillroll.session import output_root, staged_for_job
 from tillroll.sources import tables as S
 from tillroll.sources.workbooks import read_workbook_cells, workbook_extracts
-from tillroll.sources.writers import export_tables, write_reports
+from tillroll.sources.publications import publish
+from tillroll.sources.writers import FACT_TABLE, export_tables, write_reports
 
 
 def _raw(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -218,6 +219,15 @@ def check_hash_lengths(spark: SparkSession, input_dir: str) -> DataFrame:
     return P.check_hash_lengths(clean_transactions(spark, input_dir))
 
 
+def preview_raw_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    order = {"retail_data1": "row_no", "retail_data2": "row_no", "product_details": "product_id"}
+    return P.preview_raw_tables(S.read_tables(spark, input_dir, order), order)
+
+
+def cleaned_category_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.category_counts(clean_transactions(spark, input_dir))
+
+
 def preview_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return P.preview_rows(_fact(spark, input_dir))
 
@@ -316,6 +326,14 @@ def link_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     return customers.link_customers(_fact(spark, input_dir))
 
 
+def suspected_double_charges(spark: SparkSession, input_dir: str) -> DataFrame:
+    return customers.suspected_double_charges(_fact(spark, input_dir))
+
+
+def products_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    return customers.products_bought_together(_fact(spark, input_dir))
+
+
 def customer_retention_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
     return customers.customer_retention_cohorts(_fact(spark, input_dir))
 
@@ -326,10 +344,24 @@ def publish_clean_retail(spark: SparkSession, input_dir: str) -> DataFrame:
     return J.publish_clean_retail(spark, input_dir, f"{output_root(spark)}/publish_clean_retail")
 
 
+def publish_with_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The rows set aside for their defects; all others are published with their KPI tables."""
+    return J.publish_with_quarantine(_raw(spark, input_dir), _catalog(spark, input_dir), f"{output_root(spark)}/publish_with_quarantine")
+
+
 def export_retail_outputs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the clean fact and its KPI tables together; returns rows written per table."""
+    written = []
     with staged_for_job(spark):
         fact = _fact(spark, input_dir)
-        return export_tables(fact, K.all_kpis(fact), f"{output_root(spark)}/export_retail_outputs")
+        kpis = K.all_kpis(fact)
+
+        def write(folder: str) -> list[str]:
+            written.append(export_tables(fact, kpis, folder))
+            return [FACT_TABLE, *kpis]
+
+        publish(spark, f"{output_root(spark)}/export_retail_outputs", write)
+    return written[0]
 
 
 def publish_kpis(spark: SparkSession, input_dir: str) -> DataFrame:

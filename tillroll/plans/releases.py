@@ -1,8 +1,6 @@
 """Releases: the clean fact and its KPI tables, published so that readers see all or none.
 
-Each release has a folder of its own. Its tables are written and read back first; then one empty
-marker file makes them visible together. Readers take the newest release that has a marker, so a
-release that fails or stops midway changes nothing for them, and earlier ones stay readable.
+Releases are numbered from 1, and every one stays readable; see :mod:`tillroll.sources.publications`.
 """
 
 from __future__ import annotations
@@ -13,49 +11,33 @@ from tillroll.operators import kpis as K
 from tillroll.operators.enrich import ProductCatalog
 from tillroll.plans.jobs import build_clean_data
 from tillroll.session import staged_for_job
-from tillroll.sources.writers import export_tables
-
-MARKERS = "_visible"
-
-
-def _file_system(spark: SparkSession, path: str):
-    """The Hadoop path object for ``path`` and its file system."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from tillroll.sources.publications import publications, publish, read_published
+from tillroll.sources.writers import FACT_TABLE, export_tables
 
 
 def visible_releases(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the releases that readers can see, oldest first; the last one is current."""
-    folder, files = _file_system(spark, f"{root}/{MARKERS}")
-    if not files.exists(folder):
-        return []
-    return sorted(int(status.getPath().getName()) for status in files.listStatus(folder))
-
-
-def release_path(root: str, release: int) -> str:
-    return f"{root}/release={release}"
+    return list(publications(spark, root))
 
 
 def read_release(spark: SparkSession, root: str, table: str, release: int | None = None) -> DataFrame:
     """A table of one release, by default of the current one."""
-    visible = visible_releases(spark, root)
-    release = release if release is not None else max(visible, default=None)
-    if release not in visible:
-        raise ValueError(f"No such release under {root}: {release}")
-    return spark.read.parquet(f"{release_path(root, release)}/{table}")
+    return read_published(spark, root, table, release)
 
 
 def publish_release(raw: DataFrame, catalog: ProductCatalog | DataFrame, root: str) -> int:
     """Publishes the fact over ``raw`` and its eight KPI tables as the next release; returns its number.
 
-    Raises before anything is visible when a gate fails or a table reads back wrong. Of two jobs
-    that publish the same release at once, the second to finish raises.
+    Raises before anything is visible when a gate fails or a table reads back wrong. Jobs that
+    publish at the same time get different numbers, in the order in which they finish.
     """
     spark = raw.sparkSession
-    release = max(visible_releases(spark, root), default=0) + 1
     with staged_for_job(spark):
         fact = build_clean_data(raw, catalog).fact
-        export_tables(fact, K.all_kpis(fact), release_path(root, release))
-    marker, files = _file_system(spark, f"{root}/{MARKERS}/{release}")
-    files.create(marker, False).close()
-    return release
+        kpis = K.all_kpis(fact)
+
+        def write(folder: str) -> list[str]:
+            export_tables(fact, kpis, folder)
+            return [FACT_TABLE, *kpis]
+
+        return publish(spark, root, write)
