@@ -58,7 +58,8 @@ def _in_ranges(documents: DataFrame, rows_per_range: int) -> DataFrame:
                 )
 
     dealt = rows.mapInArrow(deal, "range int, guest boolean, place long, doc_id long, text string")
-    return dealt.repartition(len(starts) or 1, "range").sortWithinPartitions("range", "guest", "place", "text")
+    # Each range has a task of its own; dealt out by hash, some tasks would get several.
+    return dealt.repartitionById(len(starts) or 1, "range").sortWithinPartitions("range", "guest", "place", "text")
 
 
 def compare_with_next(documents: DataFrame, k: int = K, window: int = WINDOW, rows_per_range: int = 5000) -> DataFrame:
