@@ -44,12 +44,12 @@ def source_rank(sources: Sequence[str] = EXTRACTS) -> Column:
     return F.when(position > 0, position).otherwise(F.lit(len(sources) + 1))
 
 
-def attempt_order(sources: Sequence[str] = EXTRACTS) -> list[Column]:
-    """Ranking of attempts within a transaction: successful first, then extract order."""
+def attempt_order(sources: Sequence[str] = EXTRACTS, place: Sequence[str] = ("row_no",)) -> list[Column]:
+    """Ranking of attempts within a transaction: successful first, then by source and ``place`` in it."""
     return [
         case_blind_equals("payment_status", SUCCESS_STATUS).desc(),
         source_rank(sources).asc(),
-        F.col("row_no").asc(),
+        *[F.col(c).asc() for c in place],
     ]
 
 
@@ -66,19 +66,19 @@ def ranked_attempt(columns: Sequence[str]) -> Column:
     )
 
 
-def dedup_transactions(raw: DataFrame, sources: Sequence[str] = EXTRACTS) -> DataFrame:
+def dedup_transactions(raw: DataFrame, sources: Sequence[str] = EXTRACTS, place: Sequence[str] = ("row_no",)) -> DataFrame:
     """Keep one attempt per ``transaction_id``: a successful one if any, then the earliest.
 
     Rows whose status lower-cases to exactly 'successful' win; padded, pending, failed and
     null statuses rank equal below them. Ties go to the first extract, then the smallest
-    ``row_no``. All null ids form one group. Nothing else is filtered: a lone failed
+    ``place`` (columns that tell a source's rows apart, in order). All null ids form one group. Nothing else is filtered: a lone failed
     attempt survives.
 
     Plan: one shuffle on ``transaction_id``. Spark runs a partial top-1 per key
     (``WindowGroupLimit``) before the exchange, so a hot id sends at most one row per map
     task instead of all its copies.
     """
-    w = Window.partitionBy("transaction_id").orderBy(*attempt_order(sources))
+    w = Window.partitionBy("transaction_id").orderBy(*attempt_order(sources, place))
     return raw.withColumn("_attempt", F.row_number().over(w)).where(F.col("_attempt") == 1).drop("_attempt")
 
 

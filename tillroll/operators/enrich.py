@@ -44,26 +44,33 @@ def dimension_key_report(catalog: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ProductCatalog:
-    """A catalog whose keys were checked unique, with the join strategy its size allows."""
+    """A catalog whose keys were checked unique, with the join strategy its size allows.
+
+    Products are looked up by ``keys``: by id, or also by what the catalog holds for each of
+    several groups of transactions.
+    """
 
     table: DataFrame
     rows: int
     estimated_bytes: int
     broadcast: bool
+    keys: tuple[str, ...] = ("product_id",)
 
     @classmethod
-    def verify(cls, catalog: DataFrame, broadcast_limit_bytes: int | None = None) -> "ProductCatalog":
-        """Check ``product_id`` is unique (raise otherwise) and measure the catalog, in one pass."""
-        typed = conform_catalog(catalog).select(*_LOOKUP_COLUMNS)
+    def verify(
+        cls, catalog: DataFrame, broadcast_limit_bytes: int | None = None, keys: tuple[str, ...] = ("product_id",)
+    ) -> "ProductCatalog":
+        """Check that no two products share ``keys`` (raise otherwise) and measure the catalog, in one pass."""
+        typed = conform_catalog(catalog).select(*[k for k in keys if k not in _LOOKUP_COLUMNS], *_LOOKUP_COLUMNS)
         text_bytes = F.coalesce(F.length("product_name"), F.lit(0)) + F.coalesce(F.length("category"), F.lit(0))
         stats = typed.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("product_id").alias("distinct_ids"),
-            F.count_if(F.col("product_id").isNull()).alias("null_ids"),
+            # In a struct, null counts as a value.
+            F.count_distinct(F.struct(*keys)).alias("distinct_keys"),
             F.sum(text_bytes).alias("text_bytes"),
         ).first()
-        rows, distinct, nulls = stats["rows"], stats["distinct_ids"], stats["null_ids"]
-        duplicates = rows - distinct - (1 if nulls else 0)
+        rows = stats["rows"]
+        duplicates = rows - stats["distinct_keys"]
         if duplicates:
             raise DuplicateProductIdError(
                 f"check_dimension_keys failed: product_details repeats product_id on {duplicates} rows; lookups would multiply transactions"
@@ -74,7 +81,7 @@ class ProductCatalog:
             broadcast_limit_bytes = int(spark.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
         small = estimated <= broadcast_limit_bytes
         table = F.broadcast(typed) if small else typed
-        return cls(table=table, rows=rows, estimated_bytes=estimated, broadcast=small)
+        return cls(table=table, rows=rows, estimated_bytes=estimated, broadcast=small, keys=keys)
 
 
 def as_catalog(catalog: "ProductCatalog | DataFrame") -> ProductCatalog:
@@ -82,19 +89,19 @@ def as_catalog(catalog: "ProductCatalog | DataFrame") -> ProductCatalog:
 
 
 def lookup(df: DataFrame, catalog: "ProductCatalog | DataFrame", columns: dict[str, str]) -> DataFrame:
-    """Left-join catalog columns (``{catalog column: new name}``) on ``product_id``.
+    """Left-join catalog columns (``{catalog column: new name}``) on the catalog's keys.
 
     Every input row is kept exactly once; a null or unknown ``product_id`` gets nulls.
     """
     cat = as_catalog(catalog)
     right = cat.table.select(
-        F.col("product_id").alias("_lookup_product_id"),
+        *[F.col(k).alias(f"_lookup_{k}") for k in cat.keys],
         *[F.col(src).alias(dst) for src, dst in columns.items()],
     )
     if cat.broadcast:
         right = F.broadcast(right)
-    joined = df.join(right, df["product_id"] == right["_lookup_product_id"], "left")
-    return joined.drop("_lookup_product_id")
+    joined = df.join(right, [df[k] == right[f"_lookup_{k}"] for k in cat.keys], "left")
+    return joined.drop(*[f"_lookup_{k}" for k in cat.keys])
 
 
 def fill_missing_prices(df: DataFrame, catalog: "ProductCatalog | DataFrame") -> DataFrame:

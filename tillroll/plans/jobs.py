@@ -95,16 +95,19 @@ class CleanFact:
     enrichment: Row
 
 
-def build_clean_data(raw: DataFrame, catalog: ProductCatalog | DataFrame, sources: Sequence[str] = EXTRACTS) -> CleanFact:
+def build_clean_data(
+    raw: DataFrame, catalog: ProductCatalog | DataFrame, sources: Sequence[str] = EXTRACTS, place: Sequence[str] = ("row_no",)
+) -> CleanFact:
     """Clean, gate, split and merge, enrich and derive revenue: the reporting fact.
 
+    ``place`` ranks equal attempts of one source (see ``dedup_transactions``).
     Raises a ``GateError`` when the cleaning, merge or enrichment gate fails, and a
     ``DuplicateProductIdError`` when the catalog repeats a product id.
     """
     cat = as_catalog(catalog)
     # Splitting by source and stacking again keeps exactly the rows of the named sources, so the
     # finished fact is stored once and every later read is a single scan without a join.
-    stored = stage(fact_rows(filter_valid_quantities(dedup_transactions(raw)), cat), "fact")
+    stored = stage(fact_rows(filter_valid_quantities(dedup_transactions(raw, place=place)), cat), "fact")
     fact = stored.where(F.col("source").isin(list(sources)))
     cleaning, merge, enrichment = enforce_all(stored, fact)
     cleaned = stored.drop(*DERIVED_COLUMNS)

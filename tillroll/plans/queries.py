@@ -20,6 +20,7 @@ from tillroll.operators import reports as R
 from tillroll.operators import validation as V
 from tillroll.plans import development as D
 from tillroll.plans import jobs as J
+from tillroll.plans import workbook_fact as W
 from tillroll.schema import EXTRACTS, RAW_UNION
 from tillroll.session import output_root, staged_for_job
 from tillroll.sources import tables as S
@@ -62,6 +63,11 @@ def ingest_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
     return workbook_extracts(read_workbook_cells(S.read_table(spark, input_dir, "workbooks"), EXTRACTS))
 
 
+def clean_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The clean fact over the transactions that are in the table ``workbooks`` alone."""
+    return W.clean_workbooks(S.read_table(spark, input_dir, "workbooks"), _raw(spark, input_dir))
+
+
 def check_required_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     return S.check_required_tables(spark, input_dir)
 

@@ -33,6 +33,15 @@ DATE_FORMATS = {*range(14, 23), *range(45, 48)}
 RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
+class MissingSheetsError(ValueError):
+    """Workbooks lack sheets; ``workbooks`` holds the id, file name and missing sheets of each."""
+
+    def __init__(self, workbooks: list[tuple[int, str, list[str]]]):
+        self.workbooks = workbooks
+        named = "; ".join(f"{name} ({number}): {', '.join(sheets)}" for number, name, sheets in workbooks)
+        super().__init__(f"Workbooks lack required sheets: {named}")
+
+
 def _children(parent: ElementTree.Element, name: str) -> list[ElementTree.Element]:
     return parent.findall(f"{{*}}{name}")
 
@@ -91,7 +100,9 @@ def _sheet_rows(part: io.BufferedIOBase, *context) -> Iterator[tuple[int, dict]]
         row.clear()
 
 
-def _workbook_rows(content: bytes, sheets: set[str]) -> Iterator[tuple[str, int, dict]]:
+def _workbook_rows(content: bytes, sheets: set[str]) -> Iterator[tuple[str | None, int, dict | None]]:
+    """The rows of each sheet. One without cells says that the workbook is there, another that the sheet is."""
+    yield None, 0, None
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings = []
         if "xl/sharedStrings.xml" in book.namelist():
@@ -104,6 +115,7 @@ def _workbook_rows(content: bytes, sheets: set[str]) -> Iterator[tuple[str, int,
         styles = _date_styles(book)
         for sheet in outline.iterfind("{*}sheets/{*}sheet"):
             if sheet.get("name") in sheets:
+                yield sheet.get("name"), 0, None
                 with book.open(posixpath.join("/xl", parts[sheet.get(RELATION_ID)])[1:]) as part:
                     for number, cells in _sheet_rows(part, strings, styles, epoch):
                         yield sheet.get("name"), number, cells
@@ -112,8 +124,9 @@ def _workbook_rows(content: bytes, sheets: set[str]) -> Iterator[tuple[str, int,
 def read_workbook_cells(workbooks: DataFrame, sheets: tuple[str, ...] = (*EXTRACTS, CATALOG)) -> DataFrame:
     """Every row below the header of the named sheets, of ``workbooks`` (workbook_id, file_name, content).
 
-    ``row_no`` is the row's number in its sheet. Other sheets are skipped; a file that is not a
-    workbook stops the job.
+    ``row_no`` is the row's number in its sheet. Each workbook and each sheet also has a
+    row 0 without ``cells``, so that empty sheets can be told from missing ones. Other sheets are skipped; a file that is not
+    a workbook stops the job.
     """
     wanted = set(sheets)
 
@@ -123,7 +136,7 @@ def read_workbook_cells(workbooks: DataFrame, sheets: tuple[str, ...] = (*EXTRAC
             for book in batch.itertuples(index=False):
                 rows = []
                 for sheet, number, cells in _workbook_rows(book.content, wanted):
-                    named = {name: {"value": value, "kind": kind} for name, (value, kind) in cells.items()}
+                    named = cells and {name: {"value": value, "kind": kind} for name, (value, kind) in cells.items()}
                     rows.append((book.workbook_id, book.file_name, sheet, number, named))
                     if len(rows) == BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=columns)
@@ -139,7 +152,7 @@ def _typed(name: str, types: dict) -> Column:
     value = F.col("cells")[name]["value"]
     if types[name].typeName() == "long":
         # Whole numbers may be stored as 3.0.
-        return value.try_cast("double").cast("long").alias(name)
+        return F.coalesce(value.try_cast("long"), value.try_cast("double").try_cast("long")).alias(name)
     if types[name].typeName() == "timestamp":
         # Date cells hold UTC.
         seconds = F.unix_seconds(F.concat(value, F.lit("+00:00")).try_cast("timestamp"))
@@ -147,6 +160,15 @@ def _typed(name: str, types: dict) -> Column:
     return value.try_cast(types[name]).alias(name)
 
 
+def check_sheets(cells: DataFrame, sheets: tuple[str, ...] = (*EXTRACTS, CATALOG)) -> None:
+    """Raises :class:`MissingSheetsError` if a workbook lacks one of ``sheets``; empty ones are fine."""
+    found = cells.where(F.col("cells").isNull()).groupBy("workbook_id", "file_name").agg(F.collect_set("sheet").alias("found"))
+    lacking = found.select("workbook_id", "file_name", F.array_except(F.lit(list(sheets)), "found").alias("missing"))
+    faulty = lacking.where(F.size("missing") > 0).orderBy("workbook_id").collect()
+    if faulty:
+        raise MissingSheetsError([(r.workbook_id, r.file_name, r.missing) for r in faulty])
+
+
 def workbook_extracts(cells: DataFrame) -> DataFrame:
     """The extract sheets of all workbooks in the shape of the stacked raw extracts.
 
@@ -156,12 +178,12 @@ def workbook_extracts(cells: DataFrame) -> DataFrame:
     from_cells = [c for c in EXTRACT_TYPES if c not in ("row_no", "transaction_date_kind")]
     columns = [_typed(c, EXTRACT_TYPES) for c in from_cells]
     kind = F.col("cells")["transaction_date"]["kind"].alias("transaction_date_kind")
-    typed = cells.where(F.col("sheet").isin(*EXTRACTS)).select(
+    typed = cells.where(F.col("sheet").isin(*EXTRACTS) & F.col("cells").isNotNull()).select(
         F.col("sheet").alias("source"), "row_no", kind, *columns, "workbook_id", "file_name")
     return conform_extract(typed).select(*RAW_COLUMNS, "workbook_id", "file_name")
 
 
 def workbook_catalog(cells: DataFrame) -> DataFrame:
-    """The products that the workbooks list, each once."""
-    listed = cells.where(F.col("sheet") == CATALOG).select(*[_typed(c, CATALOG_TYPES) for c in CATALOG_TYPES])
-    return conform_catalog(listed).distinct()
+    """The products that each workbook lists, with its ``workbook_id``."""
+    listed = cells.where((F.col("sheet") == CATALOG) & F.col("cells").isNotNull())
+    return conform_catalog(listed.select(*[_typed(c, CATALOG_TYPES) for c in CATALOG_TYPES], "workbook_id"))
