@@ -224,6 +224,28 @@ def test_licence_notices_inside_other_text(spark):
     assert (found[1], found[2]) == ("Released under the MIT License.", by_nc)
 
 
+def test_nearest_of_overlapping_licence_finds_stay(spark):
+    chance = random.Random(7)
+    texts = []
+    for number in range(60):
+        starts = [chance.randrange(1 + 3 * number) for _ in range(number)]
+        texts.append((number, [(chance.choice([-1.0, -0.9, -0.8]), i, "MIT", s, s + chance.randrange(6)) for i, s in enumerate(starts)]))
+    finds = spark.createDataFrame(texts, "id int, found array<struct<distance:double,shortness:int,license:string,start:int,end:int>>")
+    stay = {r.id: sorted(map(tuple, r.stay)) for r in finds.select("id", license_scan._apart(F.col("found")).alias("stay")).collect()}
+    for number, found in texts:
+        expected = []
+        for find in sorted(found):
+            if all(find[4] < kept[3] or kept[4] < find[3] for kept in expected):
+                expected.append(find)
+        assert stay[number] == sorted(expected)
+
+
+def test_licence_notices_in_a_long_text(spark):
+    text = "\n".join(f"File {i}: Released under the MIT License." for i in range(20_000)) + "\nReleased under the MIT License.\n"
+    rows = license_scan.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.license, r.dice, r.passage) for r in rows] == [("MIT", 1, "Released under the MIT License.")]
+
+
 def test_look_alike_licences_are_told_apart(spark):
     gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     root = "Licensed under the {} license. See the LICENSE file in the project root for license information."

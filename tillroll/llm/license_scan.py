@@ -148,19 +148,51 @@ def _likeness(pairs: Column, t: Column, min_dice: float) -> Column:
     return _let(_dice(pairs, t["wanted"]), lambda dice: F.when((dice >= min_dice) & named(), dice).otherwise(0.0))
 
 
-def _whole_passages(text: Column, near: Column, min_dice: float) -> Column:
-    """Lines, and paragraphs of several lines, that are notices as a whole."""
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
+def _nearest(passages: Column, near: Column, min_dice: float) -> Column:
+    """The licence nearest to each passage; the distance is 0 where none is near enough."""
 
     def nearest(passage: Column) -> Column:
         best = lambda pairs: F.array_min(F.transform(near, lambda t: F.struct((-_likeness(pairs, t, min_dice)).alias("distance"), t["license"].alias("license"))))
         return _let(_let(_pairs(_words(passage)), best), lambda b: F.struct(b["distance"].alias("distance"), b["license"].alias("license"), passage.alias("passage")))
 
-    return F.filter(F.transform(F.concat(F.split(text, "\n"), paragraphs), nearest), lambda p: p["distance"] <= -min_dice)
+    return F.transform(passages, nearest)
+
+
+def _passage_of_word(passages: Column) -> Column:
+    """For each word of the text that ``passages`` make up, the number of its passage."""
+    n_words = lambda passage: F.size(F.array_remove(F.split(passage, GAP), ""))
+    return F.flatten(F.transform(passages, lambda p, i: F.array_repeat(i, n_words(p))))
+
+
+def _apart(found: Column) -> Column:
+    """The finds that overlap no nearer one that stays.
+
+    Sorted by place, they fall into groups that don't overlap each other: a group starts at the
+    k-th start if that lies behind the (k-1)-th end, with starts and ends each in order. Only
+    finds of one group are compared.
+    """
+    kept = lambda group: F.aggregate(
+        F.array_sort(group), F.filter(group, lambda w: F.lit(False)),
+        lambda kept, w: F.when(F.exists(kept, lambda k: (k["start"] <= w["end"]) & (w["start"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(w))),
+    )
+
+    def groups(by_start: Column, ends: Column) -> Column:
+        opens = lambda k: (k < F.size(ends)) & ((k == 0) | (F.get(by_start, k)["start"] > F.get(ends, k - 1)))
+        return _let(
+            F.filter(F.sequence(F.lit(0), F.size(ends)), opens),
+            lambda first: F.transform(
+                first,
+                lambda k, i: F.transform(F.slice(by_start, k + 1, F.coalesce(F.get(first, i + 1), F.size(ends)) - k), lambda w: w["find"]),
+            ),
+        )
+
+    by_start = F.array_sort(F.transform(found, lambda w: F.struct(w["start"].alias("start"), w.alias("find"))))
+    ends = F.array_sort(F.transform(found, lambda w: w["end"]))
+    return F.flatten(F.transform(_let(by_start, lambda s: _let(ends, lambda e: groups(s, e))), kept))
 
 
 def _stretches(text: Column, shared: Column, near: Column, min_dice: float) -> Column:
-    """Notices anywhere in the text, none overlapping a nearer one.
+    """Notices anywhere in the text, with their first and last word pair, none overlapping a nearer one.
 
     Taking in a neighbouring pair of the template never lowers the coefficient, and a pair
     that is not in the template never raises it. The best stretch therefore goes from the
@@ -186,14 +218,9 @@ def _stretches(text: Column, shared: Column, near: Column, min_dice: float) -> C
 
     def chosen(pieces: Column, pairs: Column) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(pairs)), lambda i: F.array_contains(shared, F.get(pairs, i)))
-        found = _let(places, lambda at: F.array_sort(F.flatten(F.transform(near, lambda t: of_template(pairs, at, t)))))
-        none = F.array().cast("array<struct<distance:double,shortness:int,license:string,start:int,end:int>>")
-        apart = F.aggregate(
-            found, none,
-            lambda kept, w: F.when(F.exists(kept, lambda k: (k["start"] <= w["end"]) & (w["start"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(w))),
-        )
+        found = _let(places, lambda at: F.flatten(F.transform(near, lambda t: of_template(pairs, at, t))))
         cut = lambda w: F.array_join(F.slice(pieces, w["start"] + 1, w["end"] - w["start"] + 2), "")
-        return F.transform(apart, lambda w: F.struct(w["distance"].alias("distance"), w["license"].alias("license"), F.regexp_replace(cut(w), r"\s+$", "").alias("passage")))
+        return F.transform(_let(found, _apart), lambda w: w.withField("passage", F.regexp_replace(cut(w), r"\s+$", "")))
 
     # Words with what follows them, so that a stretch can be given as it stands in the text.
     pieces = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
@@ -235,17 +262,36 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] = TEMPLA
 
     def notices(text: Column) -> Column:
         def close(shared: Column, near: Column) -> Column:
+            lines, paragraphs = F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n")
             return _let(
-                _whole_passages(text, near, min_dice),
+                F.struct(
+                    _nearest(lines, near, min_dice).alias("lines"), _passage_of_word(lines).alias("line_of"),
+                    # A paragraph of one line is judged as that.
+                    _nearest(F.transform(paragraphs, lambda p: F.when(p.contains("\n"), p)), near, min_dice).alias("paragraphs"),
+                    _passage_of_word(paragraphs).alias("paragraph_of"),
+                ),
                 lambda whole: F.concat(
-                    F.transform(whole, lambda p: p.withField("counted", F.lit(1))),
+                    F.transform(
+                        F.filter(F.concat(whole["lines"], whole["paragraphs"]), lambda p: p["distance"] <= -min_dice),
+                        lambda p: p.withField("counted", F.lit(1)),
+                    ),
                     F.transform(
                         _stretches(text, shared, near, min_dice),
-                        lambda s: s.withField("counted", (~F.exists(whole, lambda p: (p["license"] == s["license"]) & p["passage"].contains(s["passage"]))).cast("int")),
+                        lambda s: F.struct(
+                            s["distance"].alias("distance"), s["license"].alias("license"), s["passage"].alias("passage"),
+                            F.when(within(s, whole["lines"], whole["line_of"]) | within(s, whole["paragraphs"], whole["paragraph_of"]), 0).otherwise(1).alias("counted"),
+                        ),
                     ),
                 ),
             )
 
+        def within(stretch: Column, passages: Column, passage_of: Column) -> Column:
+            """Whether the stretch lies in a passage that counts for the same licence."""
+            first = F.get(passage_of, stretch["start"])
+            passage = F.get(passages, first)
+            # The last pair's second word is the stretch's last.
+            return (first == F.get(passage_of, stretch["end"] + 1)) & (passage["distance"] <= -min_dice) & (passage["license"] == stretch["license"])
+
         enough = lambda shared: F.filter(all_templates, lambda t: F.size(F.array_intersect(shared, t["wanted"])) >= t["least"])
         return _let(
             F.array_intersect(_pairs(_words(text)), all_pairs),
