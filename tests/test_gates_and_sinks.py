@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import dedup_transactions, filter_valid_quantities
 from tillroll.operators.enrich import DuplicateProductIdError, ProductCatalog
 from tillroll.operators.validation import GateError
 from tillroll.plans import jobs as J
@@ -100,3 +101,12 @@ def test_kpis_add_up_on_real_tables(spark, data_dir):
     by_month = K.kpi_monthly_trend(fact).agg(F.sum("revenue")).first()[0]
     assert round(by_cat, 2) == round(total, 2) == round(by_month, 2)
     assert fact.count() == fact.select("transaction_id").distinct().count()
+
+
+def test_a_large_catalog_gives_the_same_fact(spark, data_dir):
+    _, raw, products = J.read_inputs(spark, f"{data_dir}/sf0.001")
+    attempts = filter_valid_quantities(dedup_transactions(raw))
+    large = J.fact_rows(attempts, ProductCatalog.verify(products, broadcast_limit_bytes=10))
+    small = J.fact_rows(attempts, ProductCatalog.verify(products))
+    assert large.columns == small.columns and large.count() == small.count()
+    assert large.exceptAll(small).isEmpty() and small.exceptAll(large).isEmpty()

@@ -1,5 +1,8 @@
 """Plan shape: one shuffle for deduplication with a partial top-1, broadcast catalog, no Python."""
 
+from pyspark.sql import functions as F
+
+from tillroll.operators import enrich
 from tillroll.operators.cleaning import dedup_transactions, filter_valid_quantities
 from tillroll.plans import jobs as J
 
@@ -47,3 +50,26 @@ def test_kpis_scan_the_stored_fact_once_without_a_join(spark, data_dir):
     from tillroll.plans import queries as q
     plan = plan_of(q.kpi_revenue_by_category(spark, f"{data_dir}/sf0.001"))
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_hot_product_stays_spread_beside_a_large_catalog(spark, monkeypatch):
+    monkeypatch.setattr(enrich, "HOT_PRODUCTS", 3)
+    # A tenth of the rows has product 1, a third has no product id and a tenth a product that nobody lists.
+    share = F.col("row_no") % 30
+    product = F.when(share < 3, 1).when(share < 13, None).when(share < 16, -1).otherwise(F.col("row_no") % 1000 + 2)
+    rows = spark.range(30_000).withColumnRenamed("id", "row_no").repartition(8, "row_no").withColumn("product_id", product.cast("long"))
+    products = spark.range(1, 1500).selectExpr("id product_id", "concat('p', id) product_name", "'Clothing' category", "id * 1.5D price")
+    whole = enrich.ProductCatalog.verify(products)
+    large = enrich.ProductCatalog.verify(products, broadcast_limit_bytes=10)
+    assert whole.broadcast and not large.broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = enrich.enrich_products(rows, large)
+        assert plan_of(found).count("SortMergeJoin") == 1
+        expected = enrich.enrich_products(rows, whole)
+        assert found.count() == 30_000
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+        tasks = found.where("product_id = 1").groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert len(tasks) == 8 and max(r["count"] for r in tasks) < 600
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

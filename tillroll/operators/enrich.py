@@ -3,13 +3,15 @@
 The catalog is the job's dimension table. It is checked for repeated ``product_id``
 before any lookup, because a repeated key would silently multiply transaction rows (and
 revenue) in a join. The same check measures the catalog, and the lookup is broadcast only
-when that measured size is under a limit; beyond it Spark falls back to a sort-merge join,
-where adaptive execution splits the partitions of hot products.
+when that measured size is under a limit. Beyond it, only the products with the most rows are
+broadcast, so that their rows stay where they are; the rows of all others are shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 # Session setting overriding that limit.
 BROADCAST_LIMIT_CONF = "spark.tillroll.catalog.broadcastLimitBytes"
 
+# So many products with the most rows are broadcast from a catalog that is too large itself. No
+# other product can have more than one row in so many.
+HOT_PRODUCTS = 100
+
 _LOOKUP_COLUMNS = ("product_id", "product_name", "category", "price")
 
 
@@ -99,9 +105,21 @@ def lookup(df: DataFrame, catalog: "ProductCatalog | DataFrame", columns: dict[s
         *[F.col(src).alias(dst) for src, dst in columns.items()],
     )
     if cat.broadcast:
-        right = F.broadcast(right)
-    joined = df.join(right, [df[k] == right[f"_lookup_{k}"] for k in cat.keys], "left")
-    return joined.drop(*[f"_lookup_{k}" for k in cat.keys])
+        return _joined(df, F.broadcast(right), cat.keys)
+    # Null counts as a product here, as rows without an id can be many too.
+    hot_keys = [f"_hot_{k}" for k in cat.keys]
+    counts = df.groupBy(*[F.col(k).alias(h) for k, h in zip(cat.keys, hot_keys)]).count()
+    # Ordered by the keys too, so that every use of the list has the same products.
+    hot = F.broadcast(counts.orderBy(F.desc("count"), *hot_keys).limit(HOT_PRODUCTS).select(*hot_keys))
+    is_hot = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in cat.keys])
+    in_catalog = [F.col(f"_lookup_{k}") == F.col(f"_hot_{k}") for k in cat.keys]
+    hot_rows = _joined(df.join(hot, is_hot, "left_semi"), F.broadcast(right.join(hot, in_catalog, "left_semi")), cat.keys)
+    return hot_rows.unionByName(_joined(df.join(hot, is_hot, "left_anti"), right, cat.keys))
+
+
+def _joined(df: DataFrame, products: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    joined = df.join(products, [df[k] == products[f"_lookup_{k}"] for k in keys], "left")
+    return joined.drop(*[f"_lookup_{k}" for k in keys])
 
 
 def fill_missing_prices(df: DataFrame, catalog: "ProductCatalog | DataFrame") -> DataFrame:
