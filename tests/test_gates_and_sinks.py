@@ -7,8 +7,10 @@ from tillroll.operators.cleaning import dedup_transactions, filter_valid_quantit
 from tillroll.operators.enrich import DuplicateProductIdError, ProductCatalog
 from tillroll.operators.validation import GateError
 from tillroll.plans import jobs as J
+from tillroll.plans.incremental import refresh_touched_months
 from tillroll.sources.publications import read_published
 from tillroll.sources.tables import MissingTablesError, check_required_tables, conform_extract, union_sources
+from tillroll.sources.writers import FACT_PARTITION, write_table
 
 from fixtures import GOLDEN_ATTEMPTS, PRODUCTS, attempt, catalog, extracts, write_inputs
 
@@ -110,3 +112,18 @@ def test_a_large_catalog_gives_the_same_fact(spark, data_dir):
     small = J.fact_rows(attempts, ProductCatalog.verify(products))
     assert large.columns == small.columns and large.count() == small.count()
     assert large.exceptAll(small).isEmpty() and small.exceptAll(large).isEmpty()
+
+
+def test_a_failed_payment_may_wait_for_its_retry_in_a_later_load(spark, scratch_dir):
+    failed = attempt(1, 9, 99, 101, "x", "elec", 10.0, 1, 0.0, "2024-01-01", "str", "Delhi", "UPI", "failed", "online")
+    retried = attempt(1, 10, 99, 101, "x", "elec", 10.0, 1, 0.0, "2024-01-01", "str", "Delhi", "UPI", "successful", "online")
+    other = attempt(1, 10, 98, 101, "x", "elec", 10.0, 1, 0.0, "2025-05-01", "str", "Delhi", "UPI", "successful", "online")
+    before = J.build_clean_data(raw_of(spark, [*GOLDEN_ATTEMPTS, failed]), catalog(spark), interim=True).fact
+    write_table(before, f"{scratch_dir}/fact", partition_by=FACT_PARTITION)
+    new_load = F.col("row_no") == 10
+    # A load that leaves the fault in place fails, though it touches another month only.
+    with pytest.raises(GateError) as err:
+        refresh_touched_months(raw_of(spark, [*GOLDEN_ATTEMPTS, failed, other]), catalog(spark), new_load, f"{scratch_dir}/fact")
+    assert err.value.failures == {"failed_payment_rows": 1}
+    found = refresh_touched_months(raw_of(spark, [*GOLDEN_ATTEMPTS, failed, retried]), catalog(spark), new_load, f"{scratch_dir}/fact")
+    assert [r.transaction_month for r in found.collect()] == ["2024-01"]

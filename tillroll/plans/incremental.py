@@ -25,7 +25,8 @@ def refresh_touched_months(raw: DataFrame, catalog: ProductCatalog | DataFrame,
     transaction's row depends only on that id's attempts. Touched months get their stored rows
     of other ids and the new rows of these; a month left without rows is emptied, and all other
     partitions stay as they are. Raises a ``GateError``, before anything is overwritten, when
-    the rows to write fail a gate.
+    the fact as it will be fails a gate, be it by a fault in an untouched month that the new load
+    has not mended.
 
     Returns one row per touched month present after the load: ``transaction_month``,
     ``rows`` and ``revenue``.
@@ -45,7 +46,8 @@ def refresh_touched_months(raw: DataFrame, catalog: ProductCatalog | DataFrame,
         touched = [r[0] for r in months.distinct().collect()]
         others = joined(stored.where(F.col(FACT_PARTITION).isin(touched)), "left_anti")
         changed = stage(others.unionByName(rebuilt), "changed-months")
-        enforce_all(changed, changed.where(F.col("source").isin(list(EXTRACTS))))
+        after = stored.where(~F.col(FACT_PARTITION).isin(touched)).unionByName(changed)
+        enforce_all(after, after.where(F.col("source").isin(list(EXTRACTS))))
 
         (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(FACT_PARTITION).parquet(table_path))
