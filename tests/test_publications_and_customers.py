@@ -169,6 +169,14 @@ def test_rows_that_share_a_hash_are_told_apart(spark, monkeypatch):
     assert P.count_duplicate_rows({"t": rows, "none": rows.limit(0)}).collect() == [("t", 2), ("none", 0)]
 
 
+def test_repeated_rows_are_counted_without_shuffling_them(spark):
+    rows = spark.createDataFrame([(1, "ab", "c", 0.0), (2, "a", "bc", 0.0), (3, "ab", "c", -0.0), (4, "1:a", None, None), (5, None, "1:a", None)],
+                                 "row_no int, x string, y string, z double")
+    report = P.count_duplicate_rows({"t": rows})
+    assert report.first().duplicate_rows == 1
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_previews_and_counts(spark, scratch_dir):
     inputs = write_inputs(spark, scratch_dir)
     shown = queries.preview_raw_tables(spark, inputs).collect()

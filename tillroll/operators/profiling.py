@@ -121,16 +121,13 @@ def approx_profile_uniques(tables: Mapping[str, DataFrame], lg_k: int = 14) -> D
 def count_duplicate_rows(tables: Mapping[str, DataFrame], ignore: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
     """Per table: rows that repeat an earlier row in every column except ``ignore``.
 
-    Counts only the extra copies. Rows are first compared by a hash, which is all that is
-    shuffled of most of them; a heavily repeated row costs one hash per map task. Whole rows are
-    compared only where a hash repeats, so rows that merely share one are told apart.
+    Counts only the extra copies. Rows are compared by a short hash and the SHA-256 digest of their
+    values, which is all that is shuffled of them; a heavily repeated row costs one pair per map task.
     """
     frames = []
     for name, df in tables.items():
         content = [c for c in df.columns if c not in set(ignore)]
-        hashed = df.select(F.struct(*(F.col(f"`{c}`") for c in content)).alias("row"), row_hash(content).alias("hash"))
-        repeated = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-        groups = hashed.join(repeated, "hash", "left_semi").groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+        groups = df.groupBy(row_hash(content).alias("hash"), row_digest(df, content).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
         frames.append(groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
                       .select(F.lit(name).alias("table_name"), "duplicate_rows"))
     return _union_all(frames)
@@ -141,6 +138,21 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*(x for c in columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())))
 
 
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The SHA-256 digest of the given columns, the same only for rows that Spark groups together."""
+    def text(name: str) -> Column:
+        c, dtype = F.col(f"`{name}`"), df.schema[name].dataType
+        if isinstance(dtype, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0).cast(dtype)  # zero has one sign only
+        elif isinstance(dtype, T.TimestampType):
+            c = F.unix_micros(c)  # an hour that clocks repeat has the same text twice
+        c = c.cast("string")
+        # With its length before it, no value can pass for parts of two.
+        return F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(F.lit(""), *(text(c) for c in columns)), 256))
+
+
 def _per_id_counts(raw: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Rows per transaction id, per source: one aggregation, pre-aggregated before its shuffle."""
     return raw.groupBy("transaction_id").agg(
