@@ -44,6 +44,16 @@ def test_compacted_fact_equals_the_batch_fact(spark, scratch_dir):
     assert plan.count("(bucket#") >= 2 and f"= {bucket})" in plan
 
 
+def test_a_batch_that_brings_rows_of_one_extract_only(spark, scratch_dir):
+    folders = arrivals(spark, f"{scratch_dir}/long", GOLDEN_ATTEMPTS, 3)
+    folders["retail_data1"] = arrivals(spark, f"{scratch_dir}/short", GOLDEN_ATTEMPTS, 1)["retail_data1"]
+    paths = upsert.maintain_clean_fact(spark, folders, catalog(spark), f"{scratch_dir}/fact", gates=True)
+    built = build_clean_data(raw_rows(spark), catalog(spark)).fact
+    stored = upsert.read_current_fact(spark, paths, built.schema)
+    assert upsert.batch_log(spark, paths).count() == 3
+    assert stored.exceptAll(built).isEmpty() and built.exceptAll(stored).isEmpty()
+
+
 def test_contact_data_is_hashed_before_it_is_stored(spark):
     winner = upsert.winners_stream(raw_rows(spark)).select("_winner.email", "_winner.phone").first()
     assert len(winner.email) == len(winner.phone) == 64
