@@ -134,6 +134,13 @@ def test_products_bought_together(spark):
     assert found == {("Lamp", "Sofa", 2, 4, 3): pytest.approx(10 / 12), ("Lamp", "Zip", 1, 4, 1): pytest.approx(5 / 4)}
 
 
+def test_customer_reports_store_sales_columns_only(spark, data_dir):
+    sales = queries._sales(spark, f"{data_dir}/sf0.001")
+    assert not {"customer_name", "city", "payment_method", "purchase_location", "loaded_at", "promo_code"} & set(sales.columns)
+    fact = queries.build_clean_data(spark, f"{data_dir}/sf0.001").select(*sales.columns)
+    assert sales.exceptAll(fact).isEmpty() and fact.exceptAll(sales).isEmpty()
+
+
 def test_erased_customers_leave_no_trace(spark, scratch_dir):
     fact, path, log = purchases(spark), f"{scratch_dir}/fact", f"{scratch_dir}/log"
     write_table(fact, path, partition_by="transaction_month")

@@ -42,6 +42,18 @@ def _fact(spark: SparkSession, input_dir: str) -> DataFrame:
     return J.build_clean_data(_raw(spark, input_dir), _catalog(spark, input_dir)).fact
 
 
+# What the rules and gates of the fact read, and what tells who bought what, when and for how much.
+SALES_COLUMNS = (
+    "source", "row_no", "transaction_id", "product_id", "product_name", "category", "price", "quantity", "discount",
+    "transaction_date", "transaction_date_kind", "payment_status", "email", "phone",
+)
+
+
+def _sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The gated fact with the columns of sales only, so that no others are shuffled and stored."""
+    return J.build_clean_data(_raw(spark, input_dir).select(*SALES_COLUMNS), _catalog(spark, input_dir)).fact
+
+
 def _keyed(df: DataFrame, *cols) -> DataFrame:
     return df.select("source", "row_no", *cols)
 
@@ -329,19 +341,19 @@ def monthly_revenue_development(spark: SparkSession, input_dir: str) -> DataFram
 # --- customers -----------------------------------------------------------------------
 
 def link_customers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return customers.link_customers(_fact(spark, input_dir))
+    return customers.link_customers(_sales(spark, input_dir))
 
 
 def suspected_double_charges(spark: SparkSession, input_dir: str) -> DataFrame:
-    return customers.suspected_double_charges(_fact(spark, input_dir))
+    return customers.suspected_double_charges(_sales(spark, input_dir))
 
 
 def products_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
-    return customers.products_bought_together(_fact(spark, input_dir))
+    return customers.products_bought_together(_sales(spark, input_dir))
 
 
 def customer_retention_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return customers.customer_retention_cohorts(_fact(spark, input_dir))
+    return customers.customer_retention_cohorts(_sales(spark, input_dir))
 
 
 # --- publishing ----------------------------------------------------------------------
