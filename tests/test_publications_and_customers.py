@@ -145,6 +145,7 @@ def test_erased_customers_leave_no_trace(spark, scratch_dir):
     fact, path, log = purchases(spark), f"{scratch_dir}/fact", f"{scratch_dir}/log"
     write_table(fact, path, partition_by="transaction_month")
     untouched = os.listdir(f"{path}/transaction_month=2024-02")
+    assert any(name.endswith(".zstd.parquet") for name in untouched)
     requests = spark.createDataFrame([(1,), (1,), (9,), (77,)], "customer_id long")
     for _ in range(2):
         erasure.erase_customers(requests, path, log)
