@@ -7,6 +7,7 @@ from fixtures import GOLDEN_ATTEMPTS, attempt, catalog, extracts
 from tillroll.operators.enrich import ProductCatalog
 from tillroll.operators.validation import GateError
 from tillroll.plans.jobs import build_clean_data
+from tillroll.session import with_setting
 from tillroll.sources.tables import conform_extract, union_sources
 from tillroll.streaming import upsert
 
@@ -44,6 +45,18 @@ def test_compacted_fact_equals_the_batch_fact(spark, scratch_dir):
     assert plan.count("(bucket#") >= 2 and f"= {bucket})" in plan
 
 
+def test_stored_rows_are_looked_up_without_shuffling_them(spark, scratch_dir):
+    folders = arrivals(spark, scratch_dir, GOLDEN_ATTEMPTS, 1)
+    paths = upsert.maintain_clean_fact(spark, folders, catalog(spark), f"{scratch_dir}/fact", kpis=())
+    built = build_clean_data(raw_rows(spark), catalog(spark)).fact
+    changed = built.where("transaction_id = 2").unionByName(built.limit(1).withColumn("transaction_id", F.lit(999).cast("long")))
+    # As with tables that are too large for Spark to broadcast them by itself.
+    with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        leaving = upsert.FactMaintainer(ProductCatalog.verify(catalog(spark)), paths, []).leaving(changed, built.schema, 1)
+        assert [r.transaction_id for r in leaving.collect()] == [2]
+        assert "SortMergeJoin" not in leaving._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_batch_that_brings_rows_of_one_extract_only(spark, scratch_dir):
     folders = arrivals(spark, f"{scratch_dir}/long", GOLDEN_ATTEMPTS, 3)
     folders["retail_data1"] = arrivals(spark, f"{scratch_dir}/short", GOLDEN_ATTEMPTS, 1)["retail_data1"]
