@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_ATTEMPTS, attempt, catalog, extracts
+from tillroll.operators.cleaning import dedup_transactions
 from tillroll.operators.enrich import ProductCatalog
+from tillroll.operators.reports import removed_rows_report
 from tillroll.operators.validation import GateError
 from tillroll.plans.jobs import build_clean_data
 from tillroll.session import with_setting
 from tillroll.sources.tables import conform_extract, union_sources
-from tillroll.streaming import upsert
+from tillroll.streaming import removed, upsert
 
 
 def arrivals(spark, folder, attempts, files):
@@ -57,6 +59,18 @@ def test_stored_rows_are_looked_up_without_shuffling_them(spark, scratch_dir):
         assert "SortMergeJoin" not in leaving._jdf.queryExecution().executedPlan().toString()
 
 
+def test_removed_rows_add_up_over_batches_without_python(spark, scratch_dir):
+    folders = arrivals(spark, scratch_dir, GOLDEN_ATTEMPTS, 3)
+    for _ in range(2):
+        removed.stream_removed_rows(spark, folders, f"{scratch_dir}/removed")
+        found = {r.reason: r.rows for r in removed.read_removed_rows(spark, f"{scratch_dir}/removed").collect()}
+        report = removed_rows_report(raw_rows(spark), dedup_transactions(raw_rows(spark))).groupBy("reason").count().collect()
+        assert found == {"not_winner": 0, "invalid_quantity": 0} | {r["reason"]: r["count"] for r in report}
+    # One call of Python per transaction takes hours over large extracts.
+    plan = removed.removed_per_transaction(raw_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
 def test_a_batch_that_brings_rows_of_one_extract_only(spark, scratch_dir):
     folders = arrivals(spark, f"{scratch_dir}/long", GOLDEN_ATTEMPTS, 3)
     folders["retail_data1"] = arrivals(spark, f"{scratch_dir}/short", GOLDEN_ATTEMPTS, 1)["retail_data1"]

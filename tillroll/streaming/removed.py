@@ -1,70 +1,53 @@
 """Running count of raw rows that do not reach the clean fact, per reason, while extracts stream in.
 
-Spark's state store keeps the rank of each transaction's winning attempt and whether its quantity
-is bad. A batch reports only by how much its transactions change the two counts, and those changes
-are added to the last counts written, so the work grows with the batch and not with the history.
+Spark's state store keeps, per transaction, the rank of its winning attempt, whether that one's
+quantity is bad, and how many attempts there were. Each batch writes these for the transactions it
+touches, so its work grows with the batch and not with the history. The counts are added up when they
+are read, from what was last written of each transaction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from tillroll.functions.text import case_blind_equals
 from tillroll.operators.cleaning import SUCCESS_STATUS, source_rank
-from tillroll.streaming.upsert import extract_stream, latest_snapshot
+from tillroll.session import COMPRESSION
+from tillroll.streaming.upsert import _read_or_empty, extract_stream
 
 REASONS = ("not_winner", "invalid_quantity")
-COUNTS = "not_winner long, invalid_quantity long"
-# An attempt as it is ranked, smallest first, and whether its quantity is bad.
-RANKED = ("not_success", "source_rank", "row_no", "bad_quantity")
-
-
-def _count_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """By how much the new attempts of one transaction change the number of rows removed."""
-    before = tuple(state.get) if state.exists else None
-    winner, rows = before, 0
-    for attempts in batches:
-        rows += len(attempts)
-        best = min(zip(*(attempts[name] for name in RANKED)))
-        winner = min(winner, best) if winner else best
-    winner = tuple(int(v) for v in winner)
-    state.update(winner)
-    not_winner, invalid = rows - (before is None), winner[-1] - (before[-1] if before else 0)
-    if not_winner or invalid:
-        yield pd.DataFrame({"not_winner": [not_winner], "invalid_quantity": [invalid]})
-
-
-def _add_to_counts(root: str):
-    def write(changes: DataFrame, batch_id: int) -> None:
-        counts = changes.select(*REASONS)
-        total = latest_snapshot(changes.sparkSession, f"{root}/counts", counts.schema, batch_id).unionByName(counts)
-        sums = total.agg(*[F.coalesce(F.sum(reason), F.lit(0)).alias(reason) for reason in REASONS])
-        sums.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
-
-    return write
+# By how many rows each transaction adds to the two counts, as of a batch.
+REMOVED = T.StructType([
+    T.StructField("transaction_id", T.LongType()), *(T.StructField(reason, T.LongType()) for reason in REASONS),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def removed_per_transaction(attempts: DataFrame) -> DataFrame:
+    """Per transaction id (null included), how many of its rows are removed for each reason."""
+    ranked = F.struct(
+        (~case_blind_equals("payment_status", SUCCESS_STATUS)).alias("not_success"),
+        source_rank().alias("source_rank"),
+        "row_no",
+        (~F.coalesce(F.col("quantity") > 0, F.lit(False))).alias("bad_quantity"),
+    )
+    seen = attempts.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("rows"), F.min(ranked).alias("winner"))
+    return seen.select("transaction_id", (F.col("rows") - 1).alias("not_winner"), F.col("winner.bad_quantity").cast("long").alias("invalid_quantity"))
 
 
 def stream_removed_rows(spark: SparkSession, folders: dict[str, str], root: str, files_per_trigger: int | None = 1) -> None:
     """Counts everything available now, then stops; called again, it goes on with new files only."""
-    attempts = extract_stream(spark, folders, files_per_trigger).select(
-        "transaction_id",
-        (~case_blind_equals("payment_status", SUCCESS_STATUS)).cast("long").alias("not_success"),
-        source_rank().cast("long").alias("source_rank"),
-        "row_no",
-        (~F.coalesce(F.col("quantity") > 0, F.lit(False))).cast("long").alias("bad_quantity"),
-    )
-    state = ", ".join(f"{name} long" for name in RANKED)
-    changes = attempts.groupBy("transaction_id").applyInPandasWithState(
-        _count_changes, COUNTS, state, "update", GroupStateTimeout.NoTimeout)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{root}/removed/batch_id={batch_id}", compression=COMPRESSION)
+
     query = (
-        changes.writeStream.outputMode("update")
+        removed_per_transaction(extract_stream(spark, folders, files_per_trigger))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .foreachBatch(_add_to_counts(root))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -73,7 +56,7 @@ def stream_removed_rows(spark: SparkSession, folders: dict[str, str], root: str,
 
 def read_removed_rows(spark: SparkSession, root: str) -> DataFrame:
     """The counts after the last batch, one row per reason; 0 where no row was removed."""
-    schema = spark.createDataFrame([], COUNTS).schema
-    counts = latest_snapshot(spark, f"{root}/counts", schema, 1 << 62)
-    sums = counts.agg(*[F.coalesce(F.sum(reason), F.lit(0)).alias(reason) for reason in REASONS])
+    written = _read_or_empty(spark, f"{root}/removed", REMOVED)
+    last = written.groupBy("transaction_id").agg(F.max(F.struct("batch_id", *REASONS)).alias("last"))
+    sums = last.agg(*[F.coalesce(F.sum(f"last.{reason}"), F.lit(0)).alias(reason) for reason in REASONS])
     return sums.unpivot([], list(REASONS), "reason", "rows")
