@@ -40,6 +40,8 @@ LOG_SCHEMA = (
 GROWTH = 4
 # Up to so many ids are looked up one by one; more are joined with the stored rows.
 LOOKUP_IDS = 1000
+# What decides which version of a transaction counts. Of rows that stay where they are, no more is read.
+RANKED = ("transaction_id", "payment_status", "source", "row_no", "quantity")
 BLOOM_FILTERS = {"parquet.bloom.filter.enabled#transaction_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
@@ -102,7 +104,7 @@ def apply_delivery(rows: DataFrame, catalog: ProductCatalog | DataFrame, root: s
             size += kept[-1].rows
             versions = _with_stored(versions, spark.read.parquet(f"{root}/{kept.pop().name}"), written=True)
         for folder in kept:
-            known = rows_of(spark.read.parquet(f"{root}/{folder.name}"), arrived, few)
+            known = rows_of(spark.read.parquet(f"{root}/{folder.name}").select(*RANKED), arrived, few)
             versions = _with_stored(versions, known, written=False)
         name = _free_folder(entries)
         # Beyond the threshold, Spark would look for all ids between the smallest and the largest.
