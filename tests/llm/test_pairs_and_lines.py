@@ -7,11 +7,13 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tillroll.llm.decontaminate import benchmark_hits
 from tillroll.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from tillroll.llm.simhash import fingerprint, link_close, near_duplicates
 from tillroll.operators.components import connected_components
+from tillroll.session import with_setting
 
 DOC = "doc_id long, text string, fingerprint string, position int, doc string, text_hash int, keep string, row string, place string"
 
@@ -152,3 +154,15 @@ def test_words_that_repeat_over_and_over(spark, block_bytes):
         (11, [(0, 10)], ["1"]), (11, [(1, 11)], ["2"]), (11, [(1, 11)], ["3"]),
         (1_000_000, [(0, 1_000_000)], ["1"]), (1_000_000, [(0, 1_000_000)], ["1"]),
     ]
+
+
+def test_texts_are_not_shuffled_for_their_bitmaps(spark, scratch_dir):
+    """Made-up documents in several files lose a line that they share, with one or many groups of bitmaps."""
+    made = spark.range(60).select(F.col("id").alias("doc_id"), F.concat(F.lit("own "), "id", F.lit("\nMenu\nend "), "id").alias("text"))
+    made.repartition(6).write.mode("overwrite").parquet(scratch_dir)
+    stored = spark.read.parquet(scratch_dir)
+    with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for size in (1 << 20, 1000):
+            kept = drop_repeated_lines(stored, broadcast_bytes=size)
+            assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert {tuple(r) for r in kept.collect()} == {(n, f"own {n}\nend {n}", 1) for n in range(60)} and kept.count() == 60

@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillroll.llm.stored_rows import stored
 from tillroll.session import stage
 
 # Rows of one run of equal lines that a task holds before it passes them on.
 RUN_ROWS = 50_000
+# Bytes of line bitmaps that are broadcast at once, with what a row takes besides its bitmap.
+BROADCAST_BYTES = 32 << 20
+ROW_BYTES = 64
 LINE = "high long, low long, doc long, text_hash long, position int, n_lines int"
 KEY = ["high", "low"]
 ORDER = ["high", "low", "doc", "text_hash", "position"]
@@ -151,7 +155,31 @@ def _kept_text(text: pd.Series, keep: pd.Series) -> pd.Series:
     return pd.Series([kept(*pair) for pair in zip(text, keep)], dtype=object)
 
 
-def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def _by_files(documents: DataFrame, maps: DataFrame, broadcast_bytes: int) -> list[tuple[DataFrame, DataFrame]]:
+    """Deals ``documents`` into groups of whole files, each with the bitmaps of its rows.
+
+    Bitmaps are marked for broadcast, so that no text is shuffled, unless those of a single group of
+    files are far too many.
+    """
+    size = F.coalesce(F.sum(F.length("keep") + ROW_BYTES), F.lit(0)).alias("size")
+    groups = -(-maps.agg(size).first()[0] // broadcast_bytes) or 1
+    if groups == 1:
+        return [(documents, F.broadcast(maps))]
+    documents = stored(documents)
+    group = F.pmod(F.xxhash64(documents.metadataColumn("_metadata")["file_path"]), F.lit(groups))
+    places = documents.select(*(of().alias(name) for name, of in IDENTITY.items()), group.alias("group")).distinct()
+    placed = stage(maps.join(places, list(IDENTITY)), "placed-bitmaps")
+    sizes = {r["group"]: r["size"] for r in placed.groupBy("group").agg(size).collect()}
+    parts = []
+    for n in range(groups):
+        mine = placed.where(F.col("group") == n).drop("group")
+        parts.append((documents.where(group == n), F.broadcast(mine) if sizes.get(n, 0) <= 8 * broadcast_bytes else mine))
+    return parts
+
+
+def drop_repeated_lines(
+    documents: DataFrame, min_documents: int = 10, keep_first: bool = False, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """``documents`` without the lines that :func:`keep_bitmaps` drops, and ``n_dropped``.
 
     The lines that stay are joined by line feeds; a document that loses all of its lines stays
@@ -162,7 +190,10 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, keep_firs
     others = [c for c in documents.columns if c not in ("text", "n_dropped")]
     # Packed, so that their names can't clash with those of the bitmaps.
     packed = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("row")
-    joined = documents.select(packed, "text", *(of().alias(name) for name, of in IDENTITY.items())).join(maps, list(IDENTITY), "left")
+    joined = None
+    for rows, mine in _by_files(documents, maps, broadcast_bytes):
+        part = rows.select(packed, "text", *(of().alias(name) for name, of in IDENTITY.items())).join(mine, list(IDENTITY), "left")
+        joined = part if joined is None else joined.union(part)
     return joined.select(
         *(_kept_text("text", "keep").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns if c != "n_dropped"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
