@@ -11,13 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.bitmaps import BROADCAST_BITMAPS, bucket_of_row, in_bitmap, row_bitmaps
 from tillroll.session import stage
 
-# Rows that one bitmap covers, as Spark's own bitmap functions have it.
-BITMAP_ROWS = 32_768
-# Bitmaps that are broadcast at once, for half a billion rows.
-BROADCAST_BITMAPS = 16_384
-
 
 def with_place(rows: DataFrame) -> DataFrame:
     """``rows`` with a further column ``place``: a struct of ``file`` (a hash of its name) and ``row``.
@@ -44,25 +40,18 @@ def without_places(rows: DataFrame, dropped: DataFrame, broadcast_bitmaps: int =
     Where there are more bitmaps than are broadcast at once, the files are dealt into groups, and
     each group is read with its own bitmaps.
     """
-    number = F.col("place.row")
-    bitmaps = stage(
-        dropped.where("place is not null").select(F.col("place.file").alias("_file"), (number / BITMAP_ROWS).cast("long").alias("_bucket"), number.alias("_row"))
-        .groupBy("_file", "_bucket").agg(F.bitmap_construct_agg(F.pmod("_row", F.lit(BITMAP_ROWS))).alias("_bits")),
-        "dropped-rows",
-    )
+    bitmaps = stage(row_bitmaps(dropped), "dropped-rows")
     groups = -(-bitmaps.count() // broadcast_bitmaps) or 1
     source = rows.metadataColumn("_metadata")
     file = F.xxhash64(source["file_path"])
     # The row is packed, so that its columns can't clash with those of the bitmaps.
     packed = F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("_values")
-    byte = F.expr(f"cast(conv(hex(substring(_bits, cast(pmod(_row, {BITMAP_ROWS}) div 8 as int) + 1, 1)), 16, 10) as int)")
-    gone = F.coalesce(F.getbit(byte, F.pmod("_row", F.lit(8)).cast("int")), F.lit(0)) == 1
     parts = []
     for group in range(groups):
         some = rows.where(F.pmod(file, F.lit(groups)) == group) if groups > 1 else rows
         mine = bitmaps.where(F.pmod("_file", F.lit(groups)) == group) if groups > 1 else bitmaps
-        placed = some.select(packed, file.alias("_file"), source["row_index"].alias("_row")).withColumn("_bucket", (F.col("_row") / BITMAP_ROWS).cast("long"))
-        parts.append(placed.join(F.broadcast(mine), ["_file", "_bucket"], "left").where(~gone).select("_values.*"))
+        placed = some.select(packed, file.alias("_file"), source["row_index"].alias("_row")).withColumn("_bucket", bucket_of_row(F.col("_row")))
+        parts.append(placed.join(F.broadcast(mine), ["_file", "_bucket"], "left").where(~in_bitmap()).select("_values.*"))
     kept = parts[0]
     for part in parts[1:]:
         kept = kept.union(part)

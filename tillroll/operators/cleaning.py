@@ -14,11 +14,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.bitmaps import BROADCAST_BITMAPS, bucket_of_row, in_bitmap, row_bitmaps
 from tillroll.functions.dates import month_label, with_normalized_date
 from tillroll.functions.numbers import round_half_even
 from tillroll.functions.text import case_blind_equals, normalize_text, sha256_hex
 from tillroll.schema import EXTRACTS, MASKED_COLUMNS
-from tillroll.sources.tables import union_sources
+from tillroll.session import stage
+from tillroll.sources.tables import PLACE, union_sources
 
 # Normalised raw category spellings and the standard category each one stands for.
 CATEGORY_MAP = {
@@ -82,6 +84,21 @@ def dedup_transactions(raw: DataFrame, sources: Sequence[str] = EXTRACTS, place:
     return raw.withColumn("_attempt", F.row_number().over(w)).where(F.col("_attempt") == 1).drop("_attempt")
 
 
+def dedup_stored_transactions(raw: DataFrame) -> DataFrame:
+    """``dedup_transactions`` for rows that carry their place in the stored files (``placed_extracts``).
+
+    Only ids, ranks and places are shuffled. The winners' places become bitmaps, a bit for each row,
+    that are applied while the extracts are read again, so whole rows are neither moved nor sorted.
+    """
+    winners = raw.groupBy("transaction_id").agg(F.min(ranked_attempt([PLACE])).alias("_first"))
+    bitmaps = stage(row_bitmaps(winners.select(F.col("_first")[PLACE].alias("place"))), "winning-rows")
+    few = bitmaps.count() <= BROADCAST_BITMAPS
+    place = F.col(PLACE)
+    placed = raw.withColumns({"_file": place["file"], "_row": place["row"], "_bucket": bucket_of_row(place["row"])})
+    found = placed.join(F.broadcast(bitmaps) if few else bitmaps, ["_file", "_bucket"]).where(in_bitmap())
+    return found.select(*(F.col(f"`{c}`") for c in raw.columns if c != PLACE))
+
+
 def normalize_dates(df: DataFrame, keep_kind: bool = False) -> DataFrame:
     """Turn the raw ``transaction_date`` text into a date (see ``with_normalized_date``).
 

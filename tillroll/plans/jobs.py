@@ -19,6 +19,7 @@ from tillroll.operators import profiling as P
 from tillroll.operators.cleaning import (
     add_month,
     add_revenue,
+    dedup_stored_transactions,
     dedup_transactions,
     filter_valid_quantities,
     mask_pii,
@@ -31,10 +32,12 @@ from tillroll.operators.validation import enforce_all
 from tillroll.schema import CLEAN_COLUMNS, EXTRACTS, FACT_COLUMNS, RAW_UNION
 from tillroll.session import stage, staged_for_job
 from tillroll.sources.tables import (
+    PLACE,
     check_required_tables,
     conform_catalog,
     conform_extract,
     ingest_retail_tables,
+    placed_extracts,
     read_tables,
     union_sources,
 )
@@ -103,13 +106,15 @@ def build_clean_data(
 
     ``place`` ranks equal attempts of one source (see ``dedup_transactions``). ``interim`` says
     that more rows are to come: faults that these can mend, such as a failed payment, then pass.
+    Rows with the column ``PLACE`` are deduplicated where they are stored, without a shuffle of whole rows.
     Raises a ``GateError`` when the cleaning, merge or enrichment gate fails, and a
     ``DuplicateProductIdError`` when the catalog repeats a product id.
     """
     cat = as_catalog(catalog)
     # Splitting by source and stacking again keeps exactly the rows of the named sources, so the
     # finished fact is stored once and every later read is a single scan without a join.
-    stored = stage(fact_rows(filter_valid_quantities(dedup_transactions(raw, place=place)), cat), "fact")
+    winners = dedup_stored_transactions(raw) if PLACE in raw.columns else dedup_transactions(raw, place=place)
+    stored = stage(fact_rows(filter_valid_quantities(winners), cat), "fact")
     fact = stored.where(F.col("source").isin(list(sources)))
     cleaning, merge, enrichment = enforce_all(stored, fact, interim)
     cleaned = stored.drop(*DERIVED_COLUMNS)

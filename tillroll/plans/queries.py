@@ -34,12 +34,16 @@ def _raw(spark: SparkSession, input_dir: str) -> DataFrame:
     return S.union_sources({n: S.conform_extract(tables[n]) for n in EXTRACTS})
 
 
+def _placed(spark: SparkSession, input_dir: str) -> DataFrame:
+    return S.placed_extracts(S.read_tables(spark, input_dir, EXTRACTS))
+
+
 def _catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     return S.conform_catalog(S.read_table(spark, input_dir, "product_details"))
 
 
 def _fact(spark: SparkSession, input_dir: str) -> DataFrame:
-    return J.build_clean_data(_raw(spark, input_dir), _catalog(spark, input_dir)).fact
+    return J.build_clean_data(_placed(spark, input_dir), _catalog(spark, input_dir)).fact
 
 
 # What the rules and gates of the fact read, and what tells who bought what, when and for how much.
@@ -50,8 +54,9 @@ SALES_COLUMNS = (
 
 
 def _sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The gated fact with the columns of sales only, so that no others are shuffled and stored."""
-    return J.build_clean_data(_raw(spark, input_dir).select(*SALES_COLUMNS), _catalog(spark, input_dir)).fact
+    """The gated fact with the columns of sales only, so that no others are stored."""
+    raw = _placed(spark, input_dir).select(*SALES_COLUMNS, S.PLACE)
+    return J.build_clean_data(raw, _catalog(spark, input_dir)).fact
 
 
 def _keyed(df: DataFrame, *cols) -> DataFrame:

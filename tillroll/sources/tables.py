@@ -22,6 +22,10 @@ from tillroll.schema import (
 )
 
 
+# Column that says where a row is stored: a hash of its file's name, and its position there.
+PLACE = "_place"
+
+
 class MissingTablesError(ValueError):
     """Raised when required input tables are absent; the message lists them sorted."""
 
@@ -128,6 +132,16 @@ def union_sources(extracts: Mapping[str, DataFrame]) -> DataFrame:
     return stacked
 
 
+def placed_extracts(tables: Mapping[str, DataFrame], names: Iterable[str] = EXTRACTS) -> DataFrame:
+    """The stacked, typed extracts with the further column ``PLACE``; ``tables`` come straight from Parquet files."""
+    def placed(df: DataFrame) -> DataFrame:
+        source = df.metadataColumn("_metadata")
+        place = F.struct(F.xxhash64(source["file_path"]).alias("file"), source["row_index"].alias("row"))
+        return df.select("*", place.alias(PLACE))
+
+    return union_sources({n: conform_extract(placed(tables[n])) for n in names})
+
+
 def ingest_retail_tables(
     spark: SparkSession,
     input_dir: str,
