@@ -18,6 +18,8 @@ LOG_SCHEMA = (
     "distinct_values long, new_values long, known_values long"
 )
 VALUES_SCHEMA = "column_name string, digest binary"
+# Bytes kept of a SHA-256 digest: enough to tell all values apart, and short to shuffle.
+DIGEST_BYTES = 12
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -42,20 +44,22 @@ def add_delivery(rows: DataFrame, source: str, delivery: str, root: str) -> None
     if not mine.where(F.col("delivery") == delivery).isEmpty():
         return
     position = (log.agg(F.max("position")).first()[0] or 0) + 1
-    earlier = [f"{root}/values/delivery={r[0]}" for r in mine.select("position").distinct().collect()]
+    earlier = [f"{root}/short-digests/delivery={r[0]}" for r in mine.select("position").distinct().collect()]
     with staged_for_job(spark):
         pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in rows.columns))
         # Repeated values are summed up before the shuffle; digests are only made of distinct ones.
         values = rows.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-        found = stage(values.select("column_name", F.unhex(F.sha2("value", 256)).alias("digest"), "n"), "delivered-values")
+        # The digest covers the column's name, so that values are looked up by it alone.
+        digest = F.substring(F.unhex(F.sha2(F.concat("column_name", F.lit(":"), "value"), 256)), 1, DIGEST_BYTES)
+        found = stage(values.select("column_name", digest.alias("digest"), "n"), "delivered-values")
         known = spark.read.schema(VALUES_SCHEMA).parquet(*earlier) if earlier else spark.createDataFrame([], VALUES_SCHEMA)
-        new = found.where("digest is not null").join(known, ["column_name", "digest"], "left_anti").select("column_name", "digest")
-        new.write.mode("overwrite").parquet(f"{root}/values/delivery={position}")
+        new = found.where("digest is not null").join(known.select("digest"), "digest", "left_anti").select("column_name", "digest")
+        new.write.mode("overwrite").parquet(f"{root}/short-digests/delivery={position}")
 
         here = found.groupBy("column_name").agg(
             F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("digest").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
             F.count("digest").alias("distinct_values"))
-        added = spark.read.schema(VALUES_SCHEMA).parquet(f"{root}/values/delivery={position}").groupBy("column_name").agg(F.count(F.lit(1)).alias("new_values"))
+        added = spark.read.schema(VALUES_SCHEMA).parquet(f"{root}/short-digests/delivery={position}").groupBy("column_name").agg(F.count(F.lit(1)).alias("new_values"))
         before = mine.groupBy("column_name").agg(F.sum("new_values").alias("before"))
         new_values, before_values = F.coalesce("new_values", F.lit(0)), F.coalesce("before", F.lit(0))
         entry = here.join(added, "column_name", "left").join(before, "column_name", "left").select(
