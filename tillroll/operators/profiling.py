@@ -74,11 +74,24 @@ def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _value_key(name: str, dtype: T.DataType) -> Column:
+    """Two hashes of a value, 128 bits that tell all values of a column apart; null has none."""
+    c = F.col(f"`{name}`")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        c = c + F.lit(0).cast(dtype)  # zero has one sign only
+    return F.struct(F.when(c.isNotNull(), F.xxhash64(c)).alias("a"), F.when(c.isNotNull(), F.xxhash64(F.lit(1), c)).alias("b"))
+
+
 def profile_uniques(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per (table, column): type name and exact distinct count, null counted as a value."""
+    """Per (table, column): type name and exact distinct count, null counted as a value.
+
+    Values are counted by short keys of one length, so long texts are neither held nor shuffled.
+    """
     frames = []
     for name, df in tables.items():
-        counts = _per_column(df, name, {c: F.count_distinct(F.struct(F.col(c))) for c in df.columns})
+        keys = F.array(*[F.struct(F.lit(i).alias("i"), _value_key(f.name, f.dataType).alias("key")) for i, f in enumerate(df.schema.fields)])
+        distinct = df.select(F.inline(keys)).select("i", "key.a", "key.b").distinct()
+        counts = _per_column(distinct, name, {c: F.count_if(F.col("i") == i) for i, c in enumerate(df.columns)})
         types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
         dtype = F.create_map(*[x for c, t in types.items() for x in (F.lit(c), F.lit(t))])
         frames.append(counts.select(
@@ -121,13 +134,13 @@ def approx_profile_uniques(tables: Mapping[str, DataFrame], lg_k: int = 14) -> D
 def count_duplicate_rows(tables: Mapping[str, DataFrame], ignore: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
     """Per table: rows that repeat an earlier row in every column except ``ignore``.
 
-    Counts only the extra copies. Rows are compared by a short hash and the SHA-256 digest of their
-    values, which is all that is shuffled of them; a heavily repeated row costs one pair per map task.
+    Counts only the extra copies. Rows are compared by a hash and half a SHA-256 digest of their
+    values, 24 bytes that are all that is shuffled of them; a heavily repeated row costs one pair per map task.
     """
     frames = []
     for name, df in tables.items():
         content = [c for c in df.columns if c not in set(ignore)]
-        groups = df.groupBy(row_hash(content).alias("hash"), row_digest(df, content).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+        groups = df.groupBy(row_hash(content).alias("hash"), F.substring(row_digest(df, content), 1, 16).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
         frames.append(groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
                       .select(F.lit(name).alias("table_name"), "duplicate_rows"))
     return _union_all(frames)
