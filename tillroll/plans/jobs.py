@@ -183,7 +183,7 @@ def publish_clean_retail(spark: SparkSession, input_dir: str, output_dir: str) -
     tables, raw, catalog = read_inputs(spark, input_dir)
     cat = ProductCatalog.verify(catalog)
     with staged_for_job(spark):
-        built = build_clean_data(raw, cat)
+        built = build_clean_data(placed_extracts(tables), cat)
         reports = profile_reports(tables, raw)
         kpis = K.all_kpis(built.fact)
 
